@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans import dashboard
+from riskloom.plans import dashboard, metrics
 from riskloom.session import table
 
 # The dashboard review window of the reported panels: one week of inserts,
@@ -81,3 +81,53 @@ def all_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transactions in the review window per half-degree cell."""
     return dashboard.flagged_density(_predictions(spark, data_dir), REVIEW_START, REVIEW_END)
+
+
+# --- model quality on stored scores ------------------------------------------
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "model_scores")
+
+
+def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scores(spark, data_dir).where("split = 'test'")
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows by true label and flag at 0.3, all four cells."""
+    return metrics.confusion_matrix(_test_scores(spark, data_dir))
+
+
+def confusion_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells as percentages of their true-label row."""
+    return metrics.confusion_percent(_test_scores(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall and F1 on the test split at 0.3."""
+    return metrics.classification_report(_test_scores(spark, data_dir))
+
+
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall on the test split for every distinct score as threshold."""
+    return metrics.precision_recall_curve(_test_scores(spark, data_dir))
+
+
+def approx_score_quantile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at approximate score percentiles 1..99 of the test split."""
+    return metrics.approx_score_quantile_curve(_test_scores(spark, data_dir))
+
+
+def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train against test quality at 0.3, per class."""
+    return metrics.compare_splits(_scores(spark, data_dir))
+
+
+def choose_threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest test threshold that still reaches recall 0.9."""
+    return metrics.choose_threshold_for_recall(_test_scores(spark, data_dir), 0.9)
+
+
+def metrics_at_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per split at thresholds 0.05 to 0.95."""
+    return metrics.metrics_at_threshold_grid(_scores(spark, data_dir))
