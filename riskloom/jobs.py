@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans import dashboard, metrics
+from riskloom.plans import dashboard, features, metrics
+from riskloom.sources import history
 from riskloom.session import table
 
 # The dashboard review window of the reported panels: one week of inserts,
@@ -131,3 +132,69 @@ def choose_threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame
 def metrics_at_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per split at thresholds 0.05 to 0.95."""
     return metrics.metrics_at_threshold_grid(_scores(spark, data_dir))
+
+
+# --- labelled history and features -------------------------------------------
+
+def _raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "txn_history")
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid labelled rows, typed, with their split."""
+    return history.with_split(history.load_labelled_history(_raw_history(spark, data_dir)))
+
+
+def load_labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid labelled rows with typed time columns."""
+    return history.load_labelled_history(_raw_history(spark, data_dir))
+
+
+def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows that fail validation, with the reason."""
+    return history.history_quarantine(_raw_history(spark, data_dir))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-of-day, weekday and age features of valid labelled rows."""
+    return features.calendar_features(_history(spark, data_dir))
+
+
+def distance_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cardholder-to-merchant distance and log features of valid labelled rows."""
+    return features.distance_log_features(_history(spark, data_dir))
+
+
+def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-card prior count and rolling mean amount over each split's whole history."""
+    return features.card_history_features(_history(spark, data_dir))
+
+
+def batch_card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-card features restarting in every 3,000-row serving batch."""
+    return features.batch_card_history_features(_history(spark, data_dir))
+
+
+def build_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen model inputs and the label of every valid row, per split."""
+    return features.build_model_inputs(_history(spark, data_dir))
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far batch-scoped card history departs from whole-split history."""
+    return features.training_serving_skew(_history(spark, data_dir))
+
+
+def numeric_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten numeric inputs compared between the splits."""
+    return features.numeric_input_drift(features.build_model_inputs(_history(spark, data_dir)))
+
+
+def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split categorical values that training never saw."""
+    return features.unseen_category_values(_history(spark, data_dir))
+
+
+def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds and non-frauds per split."""
+    return features.class_balance_by_split(_history(spark, data_dir))
