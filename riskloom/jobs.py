@@ -9,10 +9,11 @@ below the session's shared work folder (see :func:`riskloom.session.work_root`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.plans import dashboard, features, metrics
-from riskloom.sources import history
-from riskloom.session import table
+from riskloom.sources import history, messages
+from riskloom.session import output_path, table
 
 # The dashboard review window of the reported panels: one week of inserts,
 # both ends included, and the time the panels are stamped with.
@@ -198,3 +199,44 @@ def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds and non-frauds per split."""
     return features.class_balance_by_split(_history(spark, data_dir))
+
+
+# --- transaction messages ----------------------------------------------------
+
+# Name of the transaction topic.
+TOPIC = "card-txns"
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "txn_messages")
+
+
+def parse_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good topic messages with their typed transaction fields."""
+    return messages.good_messages(_messages(spark, data_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad topic messages with the reason, stored as their own table."""
+    path = output_path(spark, "tables", "message_quarantine", data_dir)
+    messages.quarantine_messages(_messages(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good messages per band of lateness behind their event time."""
+    return messages.late_message_counts(messages.good_messages(_messages(spark, data_dir)))
+
+
+def stream_intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, good and bad, offsets and redeliveries."""
+    return messages.stream_intake_summary(_messages(spark, data_dir))
+
+
+def publish_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows as topic messages, written as message files (no broker here)."""
+    out = messages.to_messages(_raw_history(spark, data_dir))
+    path = output_path(spark, "topics", TOPIC, data_dir)
+    messages.publish_messages(out, TOPIC, path=path)
+    return spark.read.parquet(path).select(F.col("key").cast("string"),
+                                           F.col("value").cast("string"))

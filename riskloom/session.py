@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -51,6 +52,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def output_path(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
+    """Stable folder for what a job writes from the tables in ``data_dir``.
+
+    Reruns over the same input land in the same folder and replace it.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_path(spark, kind, name, tag)
+
+
 def table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
