@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.plans import dashboard, features, metrics
-from riskloom.sources import history, messages
+from riskloom.sources import history, messages, predictions
 from riskloom.session import output_path, table
 
 # The dashboard review window of the reported panels: one week of inserts,
@@ -240,3 +240,30 @@ def publish_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     messages.publish_messages(out, TOPIC, path=path)
     return spark.read.parquet(path).select(F.col("key").cast("string"),
                                            F.col("value").cast("string"))
+
+
+# --- the stored predictions table ---------------------------------------------
+
+def write_predictions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scored rows partitioned by event month and read the folder back."""
+    path = output_path(spark, "tables", "predictions_by_month", data_dir)
+    predictions.write_by_month(_predictions(spark, data_dir), path, replace_all=True)
+    return predictions.read_table(spark, path)
+
+
+def dedupe_prediction_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scored rows, then replace the stored table by its first inserts."""
+    path = output_path(spark, "tables", "predictions_deduplicated", data_dir)
+    predictions.write_by_month(_predictions(spark, data_dir), path, replace_all=True)
+    predictions.dedupe_in_place(spark, path)
+    return predictions.read_table(spark, path).drop(predictions.PARTITION)
+
+
+def restart_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions stored more than once."""
+    return predictions.restart_duplicate_audit(_predictions(spark, data_dir))
+
+
+def flag_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose flag disagrees with the 0.3 rule."""
+    return predictions.flag_consistency_audit(_predictions(spark, data_dir))
