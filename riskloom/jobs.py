@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.plans import dashboard, features, metrics
+from riskloom.plans import dashboard, features, metrics, training
+from riskloom.operators.folds import stratified_folds as _folds
+from riskloom.schema import LABEL
 from riskloom.sources import history, messages, predictions
 from riskloom.session import output_path, table
 
@@ -267,3 +269,124 @@ def restart_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose flag disagrees with the 0.3 rule."""
     return predictions.flag_consistency_audit(_predictions(spark, data_dir))
+
+
+# --- preprocessing and the classifier ----------------------------------------
+
+def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.build_model_inputs(_history(spark, data_dir))
+
+
+def _train_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _inputs(spark, data_dir).where("split = 'train'")
+
+
+def fit_standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and scale of each numeric input over the training split."""
+    return training.scaler_statistics(_train_inputs(spark, data_dir))
+
+
+def standardize_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric inputs of both splits scaled with the training statistics."""
+    stats = training.scaler_statistics(_train_inputs(spark, data_dir)).collect()
+    return training.standardized_inputs(_inputs(spark, data_dir), stats)
+
+
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot vocabulary of the categorical inputs, fitted on training rows."""
+    return training.category_vocabulary(_train_inputs(spark, data_dir))
+
+
+def one_hot_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary slot of every categorical input of both splits."""
+    vocab = training.category_vocabulary(_train_inputs(spark, data_dir))
+    return training.one_hot_positions(_inputs(spark, data_dir), vocab)
+
+
+def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero entries of every row's model vector."""
+    train = _train_inputs(spark, data_dir)
+    stats = training.scaler_statistics(train).collect()
+    vocab = training.category_vocabulary(train)
+    return training.assembled_entries(_inputs(spark, data_dir), stats, vocab)
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three class-balanced cross-validation folds of the training rows (seed 42)."""
+    return _folds(_train_inputs(spark, data_dir), LABEL, 3, 42).select("idx", LABEL, "fold")
+
+
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the training job saves the model trained on ``data_dir``'s history."""
+    return output_path(spark, "models", "fraud_model", data_dir)
+
+
+def _save_report(spark: SparkSession, path: str, result, scored_test: DataFrame) -> None:
+    best = result.grid[result.best]
+    report = spark.createDataFrame(
+        [(i, float(r), int(i == result.best), p.trees, p.depth, p.learning_rate, p.row_sample,
+          p.feature_subset, p.positive_weight) for i, (p, r) in
+         enumerate(zip(result.grid, result.mean_recall))],
+        "point int, mean_recall double, is_best int, trees int, depth int, learning_rate double, "
+        "row_sample double, feature_subset string, positive_weight double")
+    report.write.mode("overwrite").parquet(f"{path}_report/search")
+    metrics.classification_report(scored_test).write.mode("overwrite").parquet(
+        f"{path}_report/classification")
+    metrics.confusion_matrix(scored_test).write.mode("overwrite").parquet(
+        f"{path}_report/confusion")
+    print(f"best parameters: {best}; cross-validated recall {result.mean_recall[result.best]:.4f}")
+
+
+def _train_and_save(spark: SparkSession, data_dir: str):
+    inputs = _inputs(spark, data_dir)
+    result = training.grid_search(inputs.where("split = 'train'"), [training.PRODUCTION])
+    path = model_path(spark, data_dir)
+    training.save_model(result.model, path)
+    scored = training.score(inputs.where("split = 'test'"), result.model)
+    _save_report(spark, path, result, scored)
+    return result
+
+
+def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate, fit, save and evaluate the classifier; test-split scores."""
+    _train_and_save(spark, data_dir)
+    model = training.load_model(model_path(spark, data_dir))
+    test = _inputs(spark, data_dir).where("split = 'test'")
+    return training.score(test, model).select("idx", LABEL, "fraud_probability",
+                                               "fraud_prediction")
+
+
+def grid_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated recall per grid point; the best is refitted and saved."""
+    _train_and_save(spark, data_dir)
+    return spark.read.parquet(f"{model_path(spark, data_dir)}_report/search").select(
+        "point", "mean_recall", "is_best")
+
+
+def _saved_model(spark: SparkSession, data_dir: str):
+    path = model_path(spark, data_dir)
+    try:
+        return training.load_model(path)
+    except Exception:
+        _train_and_save(spark, data_dir)
+        return training.load_model(path)
+
+
+def score_history_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every valid labelled row from the saved model."""
+    model = _saved_model(spark, data_dir)
+    return training.score(_inputs(spark, data_dir), model).select(
+        "idx", "split", LABEL, "fraud_probability", "fraud_prediction")
+
+
+def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the model, load it back and score the test split with both."""
+    model = _saved_model(spark, data_dir)
+    copy = output_path(spark, "models", "fraud_model_copy", data_dir)
+    training.save_model(model, copy)
+    loaded = training.load_model(copy)
+    test = _inputs(spark, data_dir).where("split = 'test'")
+    first = (training.score(test, model).withColumnRenamed("fraud_probability", "p_saved")
+             .drop("fraud_prediction"))
+    both = training.score(first, loaded)
+    return both.select("idx", "p_saved", F.col("fraud_probability").alias("p_loaded"))
