@@ -36,8 +36,29 @@ def parse_date(text, trim: bool = True) -> Column:
 
 
 def epoch_seconds(ts) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to a zone-less time."""
-    return F.timestamp_diff("SECOND", F.expr(EPOCH), _col(ts))
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less time.
+
+    Built from the calendar fields, which never consult the session zone
+    (a zone-aware difference would shift times inside a daylight-saving gap).
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less time."""
+    t = _col(ts)
+    fraction = (F.extract(F.lit("SECOND"), t) * 1000000).cast("bigint") % 1000000
+    return epoch_seconds(t) * 1000000 + fraction
+
+
+def from_epoch_seconds(seconds) -> Column:
+    """The zone-less time a number of seconds after 1970-01-01 00:00:00."""
+    s = _col(seconds).cast("bigint")
+    days = F.floor(s / 86400).cast("int")
+    rest = (s - days.cast("bigint") * 86400).cast("decimal(18,6)")
+    return F.expr(EPOCH) + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
 
 
 def bucket_start_ms(ts, seconds: int = 30) -> Column:
@@ -48,7 +69,9 @@ def bucket_start_ms(ts, seconds: int = 30) -> Column:
 
 def hour_start(ts) -> Column:
     """The zone-less time truncated to the start of its hour."""
-    return F.to_timestamp_ntz(F.date_format(_col(ts), "yyyy-MM-dd HH:00:00"))
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
+                                F.lit(0), F.lit(0))
 
 
 def event_month(ts) -> Column:

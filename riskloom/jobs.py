@@ -15,7 +15,11 @@ from riskloom.plans import dashboard, features, metrics, training
 from riskloom.operators.folds import stratified_folds as _folds
 from riskloom.schema import LABEL
 from riskloom.sources import history, messages, predictions
+import uuid
+
 from riskloom.session import output_path, table
+from riskloom.streaming import card_state, live, refresh, scoring, sinks
+from riskloom.streaming import sources as stream_sources
 
 # The dashboard review window of the reported panels: one week of inserts,
 # both ends included, and the time the panels are stamped with.
@@ -390,3 +394,134 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
              .drop("fraud_prediction"))
     both = training.score(first, loaded)
     return both.select("idx", "p_saved", F.col("fraud_probability").alias("p_loaded"))
+
+
+# --- streaming jobs -----------------------------------------------------------
+
+def _run_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A fresh folder for one run of a stream (topic replay, checkpoint, sinks)."""
+    return f"{output_path(spark, 'streams', name, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def _replayed_topic(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The message table replayed as a file topic, at most 3,000 messages per trigger."""
+    stream_sources.stage_file_topic(_messages(spark, data_dir), f"{run}/topic")
+    return stream_sources.read_file_topic(spark, f"{run}/topic")
+
+
+def _good_stream(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    return messages.good_messages(_replayed_topic(spark, data_dir, run))
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def _score_topic(spark: SparkSession, data_dir: str, run: str) -> scoring.ScoringPaths:
+    path = model_path(spark, data_dir)
+    _saved_model(spark, data_dir)
+    paths = scoring.ScoringPaths(predictions=f"{run}/predictions", quarantine=f"{run}/quarantine",
+                                 batch_log=f"{run}/batch_log", checkpoint=f"{run}/checkpoint")
+    source = _replayed_topic(spark, data_dir, run)
+    _run_to_end(scoring.start_scoring(spark, source, path, paths, available_now=True,
+                                      table_name=None))
+    return paths
+
+
+def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic through the live scorer; the resulting predictions table."""
+    run = _run_folder(spark, "score_transaction_stream", data_dir)
+    paths = _score_topic(spark, data_dir, run)
+    return scoring.read_scored(spark, paths.predictions)
+
+
+def stream_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows taken, scored and quarantined per micro-batch of the scoring stream."""
+    run = _run_folder(spark, "stream_batch_row_counts", data_dir)
+    paths = _score_topic(spark, data_dir, run)
+    return sinks.read_batches(spark, paths.batch_log, scoring.BATCH_LOG_SCHEMA).drop(sinks.BATCH)
+
+
+def _changelog_run(spark: SparkSession, stream: DataFrame, run: str, name: str):
+    query = (stream.writeStream.outputMode("update")
+             .foreachBatch(sinks.changelog_writer(f"{run}/result"))
+             .option("checkpointLocation", f"{run}/checkpoint").queryName(name)
+             .trigger(availableNow=True).start())
+    _run_to_end(query)
+    return f"{run}/result"
+
+
+def continuous_card_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-card history kept across micro-batches of the message stream."""
+    run = _run_folder(spark, "continuous_card_history_stream", data_dir)
+    stream = card_state.continuous_card_history(_good_stream(spark, data_dir, run))
+    result = _changelog_run(spark, stream, run, "continuous_card_history")
+    return sinks.read_latest(spark, result, ["topic", "partition", "offset"],
+                             card_state.OUTPUT_SCHEMA)
+
+
+def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivery and copy count per transaction id, kept as stream state."""
+    run = _run_folder(spark, "dedupe_redelivered_messages", data_dir)
+    stream = live.first_deliveries(_good_stream(spark, data_dir, run))
+    result = _changelog_run(spark, stream, run, "dedupe_redelivered")
+    return sinks.read_latest(spark, result, ["trans_num"],
+                             "trans_num string, topic string, partition int, offset long, "
+                             "copies long")
+
+
+def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good messages per event-time hour, with a watermark that drops very late rows."""
+    run = _run_folder(spark, "event_time_window_counts", data_dir)
+    stream = live.event_time_window_counts(_good_stream(spark, data_dir, run))
+    result = _changelog_run(spark, stream, run, "event_time_window_counts")
+    return sinks.read_latest(spark, result, ["window_start"],
+                             "window_start timestamp_ntz, window_end timestamp_ntz, "
+                             "messages long")
+
+
+def _prediction_stream(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The stored table laid out by month in the run folder, read back as a stream."""
+    path = f"{run}/table"
+    predictions.write_by_month(_predictions(spark, data_dir), path, replace_all=True)
+    return predictions.read_table_stream(spark, path)
+
+
+def live_transactions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per 30-second insert bucket, kept up to date as the table grows."""
+    run = _run_folder(spark, "live_transactions_over_time", data_dir)
+    result = _changelog_run(spark, live.transactions_over_time(_prediction_stream(spark, data_dir, run)),
+                            run, "live_transactions_over_time")
+    return sinks.read_latest(spark, result, ["t"], "t long, count long")
+
+
+def live_flagged_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rows per 30-second insert bucket, kept up to date."""
+    run = _run_folder(spark, "live_flagged_over_time", data_dir)
+    stream = live.transactions_over_time(_prediction_stream(spark, data_dir, run), flagged_only=True)
+    result = _changelog_run(spark, stream, run, "live_flagged_over_time")
+    return sinks.read_latest(spark, result, ["t"], "t long, count long")
+
+
+def live_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band counts of all and of flagged rows, kept up to date."""
+    run = _run_folder(spark, "live_amount_histogram", data_dir)
+    result = _changelog_run(spark, live.amount_histograms(_prediction_stream(spark, data_dir, run)),
+                            run, "live_amount_histogram")
+    return sinks.read_latest(spark, result, ["band_set", "log_range"],
+                             "band_set string, log_range string, transactions long")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh of all eight live panels over the last three hours of inserts.
+
+    The refresh time is the table's latest insert, so the panels show the
+    three hours before the last write.
+    """
+    table = _predictions(spark, data_dir)
+    latest = table.agg(F.max("inserted_at")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], refresh.PANEL_SCHEMA)
+    return refresh.refresh_panels(table, latest)

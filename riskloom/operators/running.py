@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def bucketize(df: DataFrame, input_col: str, output_col: str, cuts: list[float]) -> DataFrame:
+    """Add the index of the range between sorted ``cuts`` that ``input_col`` falls in."""
+    cuts = sorted({c for c in cuts if c == c})
+    if not cuts:
+        return df.withColumn(output_col, F.lit(0.0))
+    return Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol=input_col,
+                      outputCol=output_col, handleInvalid="keep").transform(df)
+
+
 def _range_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(4, 4 * parts)
@@ -29,10 +38,8 @@ def running_totals_desc(keyed: DataFrame, key: str, value_cols: list[str],
     ranges = ranges or _range_count(keyed)
     probs = [i / ranges for i in range(1, ranges)]
     # Boundaries come back to the driver: at most ``ranges - 1`` numbers.
-    cuts = sorted(set(keyed.approxQuantile(key, probs, 1.0 / (10 * ranges)))) if probs else []
-    splits = [float("-inf"), *[c for c in cuts if c == c], float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol="_range",
-                          handleInvalid="keep").transform(keyed)
+    cuts = keyed.approxQuantile(key, probs, 1.0 / (10 * ranges)) if probs else []
+    bucketed = bucketize(keyed, key, "_range", cuts)
     totals = bucketed.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     above = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: a bounded table, so the single-partition window and
