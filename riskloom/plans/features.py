@@ -80,7 +80,8 @@ def batch_card_history_features(df: DataFrame,
 def with_model_inputs(df: DataFrame, scope: list[str] | None = None,
                       max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS) -> DataFrame:
     """All feature columns added to typed rows, history scoped by ``scope``."""
-    return with_card_history(with_distance_logs(with_calendar(df)), scope or ["split"],
+    return with_card_history(with_distance_logs(with_calendar(df)),
+                             ["split"] if scope is None else scope,
                              max_chunk_rows)
 
 
