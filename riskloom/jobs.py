@@ -8,16 +8,16 @@ below the session's shared work folder (see :func:`riskloom.session.work_root`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.plans import dashboard, features, metrics, training
 from riskloom.operators.folds import stratified_folds as _folds
+from riskloom.plans import dashboard, features, metrics, training
 from riskloom.schema import LABEL
-from riskloom.sources import history, messages, predictions
-import uuid
-
 from riskloom.session import output_path, table
+from riskloom.sources import history, messages, predictions
 from riskloom.streaming import card_state, live, refresh, scoring, sinks
 from riskloom.streaming import sources as stream_sources
 
@@ -91,6 +91,12 @@ def flagged_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.flagged_density(_predictions(spark, data_dir), REVIEW_START, REVIEW_END)
 
 
+def flagged_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, flagged rows, flagged share and flagged amount per category in the review window."""
+    return dashboard.flagged_share_by_category(_predictions(spark, data_dir), REVIEW_START,
+                                               REVIEW_END)
+
+
 # --- model quality on stored scores ------------------------------------------
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

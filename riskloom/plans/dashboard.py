@@ -113,3 +113,17 @@ def flagged_density(df: DataFrame, start, end, cell_deg: float = 0.5) -> DataFra
             .select(F.floor(F.col("lat") / d).cast("bigint").alias("cell_lat"),
                     F.floor(F.col("long") / d).cast("bigint").alias("cell_long"))
             .groupBy("cell_lat", "cell_long").agg(F.count(F.lit(1)).alias("flagged")))
+
+
+def flagged_share_by_category(df: DataFrame, start, end) -> DataFrame:
+    """Per merchant category in range: rows, flagged rows, flagged share and flagged amount.
+
+    Shows where alerts concentrate; categories are taken exactly as stored.
+    """
+    flag = F.col("fraud_prediction") == 1
+    return (in_time_range(df, start, end).groupBy("category").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(flag).alias("flagged"),
+        F.sum(F.when(flag, F.col("amt"))).alias("flagged_amount"))
+        .select("category", "transactions", "flagged",
+                (F.col("flagged") / F.col("transactions")).alias("flagged_share"),
+                F.coalesce("flagged_amount", F.lit(0.0)).alias("flagged_amount")))

@@ -95,10 +95,15 @@ def training_serving_skew(df: DataFrame, max_chunk_rows: int = DEFAULT_MAX_CHUNK
     """Per row: whole-split history minus batch-scoped history.
 
     Both windows run over the same rows; the second is keyed by batch, so a
-    batch-sized group never needs chunking.
+    batch-sized group never needs chunking.  Repeated rows take adjacent
+    places in both orders, and a row id fixed at the scan keeps the copies in
+    the same order in both, so each copy is compared with itself.
     """
-    whole = with_card_history(df, ["split"], max_chunk_rows)
-    both = card_history(with_batch(whole), ["batch"], card="user_id", order=(TS, "idx"),
+    rows = df.withColumns({"user_id": F.col("cc_num").cast("string"),
+                           "_row": F.monotonically_increasing_id()})
+    whole = card_history(rows, ["split"], card="user_id", order=(TS, "idx", "_row"),
+                         max_chunk_rows=max_chunk_rows)
+    both = card_history(with_batch(whole), ["batch"], card="user_id", order=(TS, "idx", "_row"),
                         max_chunk_rows=max_chunk_rows, count_col="_bcount", mean_col="_bmean")
     return both.select("idx", (F.col("tx_count_user") - F.col("_bcount")).cast("int")
                        .alias("count_gap"),

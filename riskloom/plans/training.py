@@ -9,16 +9,15 @@ preprocessing inside every fold.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,7 +125,7 @@ def build_pipeline(params: BoostingParams = PRODUCTION) -> tuple[Pipeline, GBTCl
                         maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
                         subsamplingRate=params.row_sample,
                         featureSubsetStrategy=params.feature_subset, lossType="logistic",
-                        seed=params.seed, cacheNodeIds=True, maxMemoryInMB=1024, **params.extra)
+                        seed=params.seed, **params.extra)
     return Pipeline(stages=[NumericScaler(), indexer, encoder, assembler, gbt]), gbt
 
 
@@ -148,33 +147,47 @@ class SearchResult:
     best: int
 
 
+def _recall(model: PipelineModel, rows: DataFrame) -> float:
+    """Recall of class 1 at the classifier's own 0.5 cut-off; 0 when there are no frauds."""
+    out = model.transform(rows).agg(
+        F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 1)).alias("tp"),
+        F.count_if(F.col(LABEL) == 1).alias("pos")).first()
+    return out["tp"] / out["pos"] if out["pos"] else 0.0
+
+
 def grid_search(train: DataFrame, grid: list[BoostingParams], k: int = 3, seed: int = 42,
-                parallelism: int = 3) -> SearchResult:
+                parallelism: int = 4) -> SearchResult:
     """Cross-validate each grid point on stratified folds by recall of class 1.
 
-    Every fold refits scaling, encoding and trees on the other folds; the best
-    point (ties to the first) is refitted on all training rows.
+    Every fold refits scaling, encoding and trees on the other folds.  The
+    fold fits run concurrently (each one is itself a distributed job); with a
+    single grid point the final fit on all training rows runs alongside them,
+    otherwise the best point (ties to the first) is refitted afterwards.
     """
-    pipeline, gbt = build_pipeline(grid[0])
-    maps = []
-    for p in grid:
-        builder = ParamGridBuilder()
-        for param, value in [(gbt.maxIter, p.trees), (gbt.maxDepth, p.depth),
-                             (gbt.stepSize, p.learning_rate), (gbt.subsamplingRate, p.row_sample),
-                             (gbt.featureSubsetStrategy, p.feature_subset), (gbt.seed, p.seed)]:
-            builder = builder.baseOn([param, value])
-        maps.append(builder.build()[0])
     folded = stratified_folds(train.where(F.col(LABEL).isNotNull()), LABEL, k, seed)
     rows = _training_rows(folded, grid[0].positive_weight).persist()
-    evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction",
-                                                  metricName="recallByLabel", metricLabel=1.0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, seed=seed)
-    fitted = cv.fit(rows)
-    rows.unpersist()
-    recalls = [float(x) for x in fitted.avgMetrics]
-    best = max(range(len(recalls)), key=lambda i: (recalls[i], -i))
-    return SearchResult(fitted.bestModel, grid, recalls, best)
+
+    def fold_recall(point: int, fold: int) -> float:
+        pipeline, _ = build_pipeline(grid[point])
+        model = pipeline.fit(rows.where(F.col("fold") != fold))
+        return _recall(model, rows.where(F.col("fold") == fold))
+
+    def refit(point: int) -> PipelineModel:
+        pipeline, _ = build_pipeline(grid[point])
+        return pipeline.fit(rows)
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            early = pool.submit(refit, 0) if len(grid) == 1 else None
+            futures = {(p, f): pool.submit(fold_recall, p, f)
+                       for p in range(len(grid)) for f in range(k)}
+            recalls = [sum(futures[(p, f)].result() for f in range(k)) / k
+                       for p in range(len(grid))]
+            best = max(range(len(recalls)), key=lambda i: (recalls[i], -i))
+            model = early.result() if early is not None else refit(best)
+    finally:
+        rows.unpersist()
+    return SearchResult(model, grid, recalls, best)
 
 
 def fit_model(train: DataFrame, params: BoostingParams = PRODUCTION) -> PipelineModel:

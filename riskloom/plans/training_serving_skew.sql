@@ -1,4 +1,4 @@
--- Whole-split card history minus batch-scoped card history, per row.
+-- Whole-split card history minus batch-scoped card history, per row; copies keep one order in both.
 WITH raw AS (
   SELECT *, trim(trans_date_trans_time, ' ' || chr(9)) AS ts_txt, trim(dob, ' ' || chr(9)) AS dob_txt
   FROM txn_history),
@@ -15,7 +15,7 @@ valid AS (
 h AS (
   SELECT idx, (row_number() OVER w - 1) AS wc, avg(amt_c) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS wm,
          (row_number() OVER b - 1) AS bc, avg(amt_c) OVER (b ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS bm
-  FROM valid
-  WINDOW w AS (PARTITION BY split, cc_num ORDER BY ts, idx),
-         b AS (PARTITION BY floor(idx / 3000), cc_num ORDER BY ts, idx))
+  FROM (SELECT *, row_number() OVER () AS rid FROM valid)
+  WINDOW w AS (PARTITION BY split, cc_num ORDER BY ts, idx, rid),
+         b AS (PARTITION BY floor(idx / 3000), cc_num ORDER BY ts, idx, rid))
 SELECT idx, CAST(wc - bc AS INT) AS count_gap, wm - bm AS mean_gap FROM h

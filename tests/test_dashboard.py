@@ -12,7 +12,8 @@ from tests.conftest import assert_same_rows, data_dir
 
 PANELS = ["amount_histogram", "transactions_over_time", "total_transactions",
           "flagged_amount_histogram", "flagged_over_time", "flagged_count", "flagged_locations",
-          "flagged_details", "flagged_per_hour", "all_time_counts", "flagged_density"]
+          "flagged_details", "flagged_per_hour", "all_time_counts", "flagged_density",
+          "flagged_share_by_category"]
 ORDERED = {"amount_histogram", "flagged_amount_histogram", "transactions_over_time",
            "flagged_over_time", "flagged_details", "flagged_per_hour"}
 

@@ -52,9 +52,13 @@ def test_quantile_curve_thresholds(spark):
     scores = sorted(r[0] for r in df.select("fraud_probability").collect() if r[0] == r[0])
     assert [r.q for r in out] == list(range(1, 100))
     assert all(a.threshold <= b.threshold for a, b in zip(out, out[1:]))
+    n = len(scores)
     for r in out:
-        share = sum(1 for s in scores if s <= r.threshold) / len(scores)
-        assert abs(share - r.q / 100) <= 0.01 + 1.0 / len(scores) or r.threshold in scores
+        # With tied scores a percentile is any value whose share strictly below
+        # it and share at or below it straddle q/100, each within 0.01.
+        at_or_below = sum(1 for s in scores if s <= r.threshold) / n
+        below = sum(1 for s in scores if s < r.threshold) / n
+        assert at_or_below >= r.q / 100 - 0.01 and below <= r.q / 100 + 0.01
         assert r.threshold in scores
 
 
