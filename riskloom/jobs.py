@@ -158,14 +158,22 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_split(history.load_labelled_history(_raw_history(spark, data_dir)))
 
 
+def _quarantine_history(spark: SparkSession, data_dir: str) -> str:
+    """Store the rows that fail validation as their own table; returns its folder."""
+    path = output_path(spark, "tables", "history_quarantine", data_dir)
+    history.write_quarantine(_raw_history(spark, data_dir), path)
+    return path
+
+
 def load_labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid labelled rows with typed time columns."""
+    """Valid labelled rows with typed time columns; invalid rows go to the quarantine table."""
+    _quarantine_history(spark, data_dir)
     return history.load_labelled_history(_raw_history(spark, data_dir))
 
 
 def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows that fail validation, with the reason."""
-    return history.history_quarantine(_raw_history(spark, data_dir))
+    """Labelled rows that fail validation, with the reason, stored as their own table."""
+    return spark.read.parquet(_quarantine_history(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +356,7 @@ def _save_report(spark: SparkSession, path: str, result, scored_test: DataFrame)
 
 
 def _train_and_save(spark: SparkSession, data_dir: str):
+    _quarantine_history(spark, data_dir)
     inputs = _inputs(spark, data_dir)
     result = training.grid_search(inputs.where("split = 'train'"), [training.PRODUCTION])
     path = model_path(spark, data_dir)
@@ -431,8 +440,9 @@ def _score_topic(spark: SparkSession, data_dir: str, run: str) -> scoring.Scorin
     paths = scoring.ScoringPaths(predictions=f"{run}/predictions", quarantine=f"{run}/quarantine",
                                  batch_log=f"{run}/batch_log", checkpoint=f"{run}/checkpoint")
     source = _replayed_topic(spark, data_dir, run)
+    table_name = f"fraud_predictions_{run.rsplit('-', 1)[-1]}"
     _run_to_end(scoring.start_scoring(spark, source, path, paths, available_now=True,
-                                      table_name=None))
+                                      table_name=table_name))
     return paths
 
 
