@@ -60,3 +60,21 @@ def test_merge_keeps_batch_and_is_idempotent(spark, tmp_path):
     assert once == [("a", 2), ("b", 4), ("c", 5)]
     predictions.merge_upsert(spark, path, batch)
     assert sorted((r.trans_num, r.v) for r in predictions.read_table(spark, path).collect()) == once
+
+
+def test_history_csv_round_trip(spark, tmp_path):
+    from riskloom.sources import history
+    raw = jobs._raw_history(spark, data_dir("odd"))
+    path = str(tmp_path / "csv")
+    raw.write.option("header", True).option("quote", '"').option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .option("emptyValue", "").csv(path)
+    back = history.read_history_csv(spark, path)
+    from collections import Counter
+    from tests.conftest import normalise
+
+    def rows(df):
+        # An empty text and a missing one are the same field in a CSV file.
+        return Counter(tuple(None if v == "" else v for v in r) for r in normalise(df.collect()))
+
+    assert rows(back) == rows(raw)
