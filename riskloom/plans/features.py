@@ -111,13 +111,21 @@ def training_serving_skew(df: DataFrame, max_chunk_rows: int = DEFAULT_MAX_CHUNK
 
 
 def numeric_input_drift(inputs: DataFrame) -> DataFrame:
-    """Count, mean and population deviation of each numeric input per split."""
-    stacked = inputs.select("split", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
+    """Count, mean and population deviation of each numeric input per split.
+
+    One aggregate pass per split computes all thirty statistics; only the
+    two aggregated rows are unpivoted.
+    """
+    aggs = []
+    for c in NUMERIC_INPUTS:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"m_{c}"),
+                 F.stddev_pop(x).alias(f"s_{c}")]
+    per_split = inputs.groupBy("split").agg(*aggs)
+    return per_split.select("split", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"n_{c}").alias("n"),
+                 F.col(f"m_{c}").alias("mean"), F.col(f"s_{c}").alias("stddev"))
         for c in NUMERIC_INPUTS])).alias("f")).select("split", "f.*")
-    return stacked.groupBy("split", "feature").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"),
-        F.stddev_pop("x").alias("stddev"))
 
 
 def unseen_category_values(df: DataFrame) -> DataFrame:
