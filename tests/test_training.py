@@ -15,7 +15,8 @@ from riskloom.reference_sql import sql_for
 from riskloom.schema import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from tests.conftest import assert_same_rows, data_dir
 
-NAMES = ["fit_standard_scaler", "standardize_inputs", "category_vocabulary", "one_hot_positions"]
+NAMES = ["fit_standard_scaler", "standardize_inputs", "category_vocabulary", "one_hot_positions",
+         "assemble_feature_vectors"]
 SMALL = training.BoostingParams(trees=4, depth=3)
 
 
