@@ -84,3 +84,38 @@ def test_dashboard_refresh_has_all_panels(spark):
     out = jobs.dashboard_refresh(spark, data_dir("sf0.01")).collect()
     assert {r.panel for r in out} >= {"amount_histogram", "transactions_over_time",
                                      "total_transactions", "flagged_count"}
+
+
+def test_event_time_windows_with_wide_watermark_equal_hour_counts(spark, tmp_path):
+    good = _topic(spark, "sf0.01", tmp_path, 700)
+    got = _run(spark, live.event_time_window_counts(good, delay="30 days"), tmp_path,
+               ["window_start"], "window_start timestamp_ntz, window_end timestamp_ntz, "
+               "messages long")
+    from riskloom.functions import hour_start
+    batch = jobs.parse_transaction_messages(spark, data_dir("sf0.01"))
+    want = {(r.h, r["count"]) for r in batch.groupBy(hour_start("trans_date_trans_time")
+                                                     .alias("h")).count().collect()}
+    rows = got.collect()
+    assert {(r.window_start, r.messages) for r in rows} == want
+    assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
+
+
+def test_dashboard_refresh_equals_panels(spark):
+    from datetime import timedelta
+    d = data_dir("sf0.01")
+    table = jobs._predictions(spark, d)
+    latest = table.agg(F.max("inserted_at")).first()[0]
+    start = latest - timedelta(hours=3)
+    out = jobs.dashboard_refresh(spark, d).collect()
+    hist = {(r.label, r.value) for r in out if r.panel == "amount_histogram"}
+    assert hist == {(r.log_range, float(r.transactions))
+                    for r in dashboard.amount_histogram(table, start, latest).collect()}
+    buckets = {(r.t, r.value) for r in out if r.panel == "transactions_over_time"}
+    assert buckets == {(r.t, float(r["count"])) for r in
+                       dashboard.transactions_over_time(table, start, latest).collect()}
+    total = [r.value for r in out if r.panel == "total_transactions"]
+    assert total == [float(dashboard.total_transactions(table, start, latest, latest)
+                           .first()["count"])]
+    listed = sorted(r.label for r in out if r.panel == "flagged_details")
+    assert listed == sorted(r.trans_num for r in
+                            dashboard.flagged_details(table, start, latest).collect())

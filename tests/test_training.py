@@ -101,3 +101,17 @@ def test_unseen_category_encodes_as_zeros(spark):
 
 def test_numeric_inputs_listed_once():
     assert len(NUMERIC_INPUTS) == 10 and len(set(NUMERIC_INPUTS)) == 10
+
+
+def test_held_out_quality_of_a_small_model(spark):
+    # A reduced model must already separate frauds on held-out rows; the
+    # production settings are larger still.
+    inputs = jobs._inputs(spark, data_dir("sf0.1"))
+    model = training.fit_model(inputs.where("split = 'train'"),
+                               training.BoostingParams(trees=20, depth=6))
+    scored = training.score(inputs.where("split = 'test'"), model)
+    r = scored.agg(F.count_if((F.col("is_fraud") == 1) & (F.col("fraud_prediction") == 1)).alias("tp"),
+                   F.count_if(F.col("is_fraud") == 1).alias("pos"),
+                   F.count_if(F.col("fraud_prediction") == 1).alias("flagged")).first()
+    assert r.pos >= 30
+    assert r.tp / r.pos >= 0.4 and r.tp / r.flagged >= 0.1
