@@ -165,16 +165,18 @@ def grid_search(train: DataFrame, grid: list[BoostingParams], k: int = 3, seed:
     otherwise the best point (ties to the first) is refitted afterwards.
     """
     folded = stratified_folds(train.where(F.col(LABEL).isNotNull()), LABEL, k, seed)
-    rows = _training_rows(folded, grid[0].positive_weight).persist()
+    rows = folded.withColumn(LABEL, F.col(LABEL).cast("double")).persist()
 
-    def fold_recall(point: int, fold: int) -> float:
+    def fit(point: int, data: DataFrame) -> PipelineModel:
         pipeline, _ = build_pipeline(grid[point])
-        model = pipeline.fit(rows.where(F.col("fold") != fold))
+        return pipeline.fit(with_class_weight(data, grid[point].positive_weight))
+
+    def fold_recall(point: int, fold: int) -> float:
+        model = fit(point, rows.where(F.col("fold") != fold))
         return _recall(model, rows.where(F.col("fold") == fold))
 
     def refit(point: int) -> PipelineModel:
-        pipeline, _ = build_pipeline(grid[point])
-        return pipeline.fit(rows)
+        return fit(point, rows)
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

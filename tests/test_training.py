@@ -115,3 +115,14 @@ def test_held_out_quality_of_a_small_model(spark):
                    F.count_if(F.col("fraud_prediction") == 1).alias("flagged")).first()
     assert r.pos >= 30
     assert r.tp / r.pos >= 0.4 and r.tp / r.flagged >= 0.1
+
+
+def test_two_point_grid_picks_the_best(spark):
+    train = jobs._train_inputs(spark, data_dir("sf0.01"))
+    grid = [training.BoostingParams(trees=3, depth=3),
+            training.BoostingParams(trees=3, depth=2, positive_weight=5.0)]
+    result = training.grid_search(train, grid)
+    assert len(result.mean_recall) == 2 and all(0 <= r <= 1 for r in result.mean_recall)
+    assert result.mean_recall[result.best] == max(result.mean_recall)
+    assert result.best == min(i for i, r in enumerate(result.mean_recall)
+                              if r == max(result.mean_recall))
