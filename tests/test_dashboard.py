@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import jobs
 from riskloom.plans import dashboard
-from riskloom.reference_sql import sql_for
+from riskloom.expected_sql import sql_for
 from tests.conftest import assert_same_rows, data_dir
 
 PANELS = ["amount_histogram", "transactions_over_time", "total_transactions",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import jobs
 from riskloom.operators.card_history import card_history
 from riskloom.plans import features
-from riskloom.reference_sql import sql_for
+from riskloom.expected_sql import sql_for
 from riskloom.sources import history
 from tests.conftest import assert_same_rows, data_dir, normalise
 

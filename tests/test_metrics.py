@@ -7,7 +7,7 @@ import pytest
 from riskloom import jobs
 from riskloom.operators.running import running_totals_desc
 from riskloom.plans import metrics
-from riskloom.reference_sql import sql_for
+from riskloom.expected_sql import sql_for
 from tests.conftest import assert_same_rows, data_dir
 
 NAMES = ["confusion_matrix", "confusion_percent", "classification_report", "compare_splits",

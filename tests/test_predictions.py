@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import jobs
-from riskloom.reference_sql import sql_for
+from riskloom.expected_sql import sql_for
 from riskloom.sources import predictions
 from tests.conftest import assert_same_rows, data_dir
 

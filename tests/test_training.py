@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom import jobs
 from riskloom.operators.folds import stratified_folds
 from riskloom.plans import training
-from riskloom.reference_sql import sql_for
+from riskloom.expected_sql import sql_for
 from riskloom.schema import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from tests.conftest import assert_same_rows, data_dir
 
