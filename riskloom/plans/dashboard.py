@@ -8,7 +8,7 @@ pushed filter; only the columns a panel needs are read.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,25 @@ def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def in_time_range(df: DataFrame, start, end, column: str = "inserted_at") -> DataFrame:
-    """Rows with ``start <= column <= end``."""
-    return df.where((F.col(column) >= _ts(start)) & (F.col(column) <= _ts(end)))
+def _as_datetime(value) -> datetime:
+    return value if isinstance(value, datetime) else datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
+
+
+def in_time_range(df: DataFrame, start, end, column: str = "inserted_at",
+                  max_insert_delay: timedelta | None = None) -> DataFrame:
+    """Rows with ``start <= column <= end``.
+
+    On the month-partitioned predictions table, ``max_insert_delay`` (the
+    longest time between an event and its insert) also bounds the event month,
+    so only the months that can hold such inserts are scanned.
+    """
+    rows = df.where((F.col(column) >= _ts(start)) & (F.col(column) <= _ts(end)))
+    if max_insert_delay is not None and "event_month" in df.columns:
+        first = _as_datetime(start) - max_insert_delay
+        last = _as_datetime(end)
+        rows = rows.where(F.col("event_month").between(first.year * 100 + first.month,
+                                                       last.year * 100 + last.month))
+    return rows
 
 
 def flagged_only(df: DataFrame) -> DataFrame:

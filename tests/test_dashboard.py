@@ -55,3 +55,18 @@ def test_empty_range_counts_zero(spark):
                                      "2030-01-02 00:00:00").collect()
     assert t[0]["count"] == 0
     assert dashboard.amount_histogram(df, "2030-01-01 00:00:00", "2030-01-02 00:00:00").count() == 0
+
+
+def test_month_pruning_keeps_results(spark, tmp_path):
+    from datetime import timedelta
+    from riskloom.sources import predictions
+    table = jobs._predictions(spark, data_dir("sf0.01"))
+    path = str(tmp_path / "store")
+    predictions.write_by_month(table, path)
+    stored = predictions.read_table(spark, path)
+    pruned = dashboard.in_time_range(stored, jobs.REVIEW_START, jobs.REVIEW_END,
+                                     max_insert_delay=timedelta(days=4))
+    plain = dashboard.in_time_range(table, jobs.REVIEW_START, jobs.REVIEW_END)
+    assert pruned.count() == plain.count()
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_month" in plan
