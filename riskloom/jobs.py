@@ -216,6 +216,11 @@ def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.unseen_category_values(_history(spark, data_dir))
 
 
+def fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards with two or more labelled frauds in one event-time hour, per split."""
+    return features.fraud_bursts(_history(spark, data_dir))
+
+
 def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds and non-frauds per split."""
     return features.class_balance_by_split(_history(spark, data_dir))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import (
-    age_years, day_of_week, haversine_km, hour_of_day, is_night, is_weekend, safe_log1p,
+    age_years, day_of_week, haversine_km, hour_of_day, hour_start, is_night, is_weekend,
+    safe_log1p,
 )
 from riskloom.operators.card_history import DEFAULT_MAX_CHUNK_ROWS, card_history
 from riskloom.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
@@ -147,3 +148,17 @@ def class_balance_by_split(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("frauds"),
         F.count_if(F.col(LABEL) == 0).alias("legit"),
     ).withColumn("fraud_share", F.col("frauds") / F.col("rows"))
+
+
+def fraud_bursts(df: DataFrame, min_frauds: int = 2) -> DataFrame:
+    """Cards with at least ``min_frauds`` labelled frauds in one event-time hour.
+
+    Fraud tends to come in bursts on a few cards; this lists them, per split,
+    with all of the card's transactions in that hour.  The grouping key is
+    (split, card, hour), so even a pooled card spreads over many groups and
+    partial aggregation keeps the shuffle small.
+    """
+    return (df.groupBy("split", F.col("cc_num").alias("user_id"), hour_start(TS).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.count_if(F.col(LABEL) == 1).alias("frauds"))
+            .where(F.col("frauds") >= F.lit(min_frauds)))
