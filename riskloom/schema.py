@@ -69,3 +69,19 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampNTZType()),
     T.StructField("timestampType", T.IntegerType()),
 ])
+
+# Stored SQL types of the scored rows (columns not listed are strings).
+STORED_TYPES = {
+    "idx": "BIGINT", "trans_date_trans_time": "TIMESTAMP_NTZ", "amt": "DOUBLE", "lat": "DOUBLE",
+    "long": "DOUBLE", "city_pop": "BIGINT", "dob": "DATE", "unix_time": "BIGINT",
+    "merch_lat": "DOUBLE", "merch_long": "DOUBLE", "age": "BIGINT", "hour": "BIGINT",
+    "day_of_week": "INT", "is_night": "INT", "is_weekend": "INT",
+    "distance_user_to_merch": "DOUBLE", "log_amt": "DOUBLE", "log_city_pop": "DOUBLE",
+    "log_distance": "DOUBLE", "tx_count_user": "INT", "amt_mean_user": "DOUBLE",
+    "fraud_probability": "DOUBLE", "fraud_prediction": "INT", "inserted_at": "TIMESTAMP_NTZ",
+}
+
+
+def ddl(columns: list[str]) -> str:
+    """A DDL column list for stored columns."""
+    return ", ".join(f"`{c}` {STORED_TYPES.get(c, 'STRING')}" for c in columns)
