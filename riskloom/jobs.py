@@ -8,6 +8,7 @@ below the session's shared work folder (see :func:`riskloom.session.work_root`).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from riskloom.sources import history, messages, predictions
 from riskloom.streaming import card_state, live, refresh, scoring, sinks
 from riskloom.streaming import sources as stream_sources
 
+LOG = logging.getLogger(__name__)
+
 # The dashboard review window of the reported panels: one week of inserts,
 # both ends included, and the time the panels are stamped with.
 REVIEW_START = "2025-09-01 00:00:00"
@@ -357,7 +360,8 @@ def _save_report(spark: SparkSession, path: str, result, scored_test: DataFrame)
         f"{path}_report/classification")
     metrics.confusion_matrix(scored_test).write.mode("overwrite").parquet(
         f"{path}_report/confusion")
-    print(f"best parameters: {best}; cross-validated recall {result.mean_recall[result.best]:.4f}")
+    LOG.info("best parameters: %s; cross-validated recall %.4f", best,
+             result.mean_recall[result.best])
 
 
 def _train_and_save(spark: SparkSession, data_dir: str):
