@@ -351,10 +351,10 @@ def _save_report(spark: SparkSession, path: str, result, scored_test: DataFrame)
     best = result.grid[result.best]
     report = spark.createDataFrame(
         [(i, float(r), int(i == result.best), p.trees, p.depth, p.learning_rate, p.row_sample,
-          p.feature_subset, p.positive_weight) for i, (p, r) in
+          p.feature_subset, p.positive_weight, p.min_rows_per_leaf) for i, (p, r) in
          enumerate(zip(result.grid, result.mean_recall))],
         "point int, mean_recall double, is_best int, trees int, depth int, learning_rate double, "
-        "row_sample double, feature_subset string, positive_weight double")
+        "row_sample double, feature_subset string, positive_weight double, min_rows_per_leaf int")
     report.write.mode("overwrite").parquet(f"{path}_report/search")
     metrics.classification_report(scored_test).write.mode("overwrite").parquet(
         f"{path}_report/classification")

@@ -43,6 +43,10 @@ class BoostingParams:
     feature_subset: str = "all"
     positive_weight: float = 10.0
     seed: int = 42
+    # Spark ML trees have no penalty on leaf values; requiring ten rows per
+    # leaf is the closest control it offers against leaves that fit a single
+    # row, which the production model's L1 1 / L2 10 penalties prevent.
+    min_rows_per_leaf: int = 10
     extra: dict = field(default_factory=dict)
 
 
@@ -125,7 +129,8 @@ def build_pipeline(params: BoostingParams = PRODUCTION) -> tuple[Pipeline, GBTCl
                         maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
                         subsamplingRate=params.row_sample,
                         featureSubsetStrategy=params.feature_subset, lossType="logistic",
-                        seed=params.seed, **params.extra)
+                        minInstancesPerNode=params.min_rows_per_leaf, seed=params.seed,
+                        **params.extra)
     return Pipeline(stages=[NumericScaler(), indexer, encoder, assembler, gbt]), gbt
 
 
