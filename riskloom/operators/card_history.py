@@ -38,11 +38,14 @@ def card_history(df: DataFrame, scope: list[str], card: str = "cc_num",
                  order: tuple[str, ...] = ("trans_date_trans_time", "idx"),
                  amount: str = "amt", frame: int = 10,
                  max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS,
-                 count_col: str = "tx_count_user", mean_col: str = "amt_mean_user") -> DataFrame:
+                 count_col: str = "tx_count_user", mean_col: str = "amt_mean_user",
+                 rows_bound: int | None = None) -> DataFrame:
     """Add ``count_col`` (int) and ``mean_col`` (double) to ``df``.
 
     ``order[0]`` is the event time; the other order columns break ties.  NaN
     and null amounts are skipped by the mean but keep their place in the frame.
+    ``rows_bound``, when the caller knows ``df`` holds at most that many rows
+    (a capped micro-batch), skips the search for heavy cards.
     """
     keys = [*scope, card]
     amt = F.col(amount)
@@ -50,6 +53,12 @@ def card_history(df: DataFrame, scope: list[str], card: str = "cc_num",
         "_amt": F.when(F.isnan(amt), F.lit(None).cast("double")).otherwise(amt.cast("double")),
         "_t": epoch_seconds(order[0]),
     })
+    if rows_bound is not None and rows_bound <= max_chunk_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return (base.withColumns({
+            count_col: (F.row_number().over(w) - 1).cast("int"),
+            mean_col: F.avg("_amt").over(w.rowsBetween(-(frame - 1), 0)),
+        }).drop("_amt", "_t"))
     stats = (base.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_tmin"),
                   F.max("_t").alias("_tmax"))

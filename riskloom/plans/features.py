@@ -55,10 +55,12 @@ def distance_log_features(df: DataFrame) -> DataFrame:
 
 
 def with_card_history(df: DataFrame, scope: list[str],
-                      max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS) -> DataFrame:
+                      max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS,
+                      rows_bound: int | None = None) -> DataFrame:
     """Add ``user_id``, ``tx_count_user`` and ``amt_mean_user`` within ``scope`` and card."""
     return card_history(df.withColumn("user_id", F.col("cc_num").cast("string")), scope,
-                        card="user_id", order=(TS, "idx"), max_chunk_rows=max_chunk_rows)
+                        card="user_id", order=(TS, "idx"), max_chunk_rows=max_chunk_rows,
+                        rows_bound=rows_bound)
 
 
 def with_batch(df: DataFrame, rows: int = SERVING_BATCH_ROWS) -> DataFrame:
@@ -79,11 +81,12 @@ def batch_card_history_features(df: DataFrame,
 
 
 def with_model_inputs(df: DataFrame, scope: list[str] | None = None,
-                      max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS) -> DataFrame:
+                      max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS,
+                      rows_bound: int | None = None) -> DataFrame:
     """All feature columns added to typed rows, history scoped by ``scope``."""
     return with_card_history(with_distance_logs(with_calendar(df)),
                              ["split"] if scope is None else scope,
-                             max_chunk_rows)
+                             max_chunk_rows, rows_bound)
 
 
 def build_model_inputs(df: DataFrame, max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS) -> DataFrame:
