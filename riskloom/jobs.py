@@ -427,14 +427,21 @@ def _run_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{output_path(spark, 'streams', name, data_dir)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _replayed_topic(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """The message table replayed as a file topic, at most 3,000 messages per trigger."""
-    stream_sources.stage_file_topic(_messages(spark, data_dir), f"{run}/topic")
+def _replayed_topic(spark: SparkSession, data_dir: str, run: str,
+                    rows_per_file: int = stream_sources.MAX_MESSAGES_PER_TRIGGER) -> DataFrame:
+    """The message table replayed as a file topic, one file (``rows_per_file``) per trigger."""
+    stream_sources.stage_file_topic(_messages(spark, data_dir), f"{run}/topic", rows_per_file)
     return stream_sources.read_file_topic(spark, f"{run}/topic")
 
 
+# Jobs other than the scorer take no per-trigger cap; larger slices mean
+# fewer micro-batches for the same replay.
+_UNCAPPED_ROWS_PER_TRIGGER = 12_000
+
+
 def _good_stream(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    return messages.good_messages(_replayed_topic(spark, data_dir, run))
+    return messages.good_messages(_replayed_topic(spark, data_dir, run,
+                                                  _UNCAPPED_ROWS_PER_TRIGGER))
 
 
 def _run_to_end(query) -> None:
