@@ -1,0 +1,102 @@
+"""Boosted regression trees for a yes-or-no label, stored as flat node arrays.
+
+Small enough to fit on a bounded sample in one process and to ship to every task.
+Each tree is complete: the children of node ``i`` are ``2i + 1`` and ``2i + 2``, so
+that all rows walk down a tree together by array indexing.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+BINS = 32
+
+
+@dataclass
+class Trees:
+    """``feature`` and ``cut`` per inner node, ``value`` per leaf; one row per tree."""
+
+    base: float
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        """Probability of the label for each row of ``x``."""
+        score = np.full(len(x), self.base)
+        rows = np.arange(len(x))
+        inner = self.feature.shape[1]
+        for feature, cut, value in zip(self.feature, self.cut, self.value):
+            node = np.zeros(len(x), np.int64)
+            while len(x) and node[0] < inner:
+                node = 2 * node + 1 + (x[rows, feature[node]] > cut[node])
+            score += value[node - inner]
+        return 1 / (1 + np.exp(-score))
+
+
+def fit(x: np.ndarray, y: np.ndarray, signs: np.ndarray, rounds: int = 60, depth: int = 3,
+        rate: float = 0.2, penalty: float = 1.0) -> Trees:
+    """Fit trees whose score never falls (sign 1) or never rises (sign -1) with a feature.
+
+    Sign 0 leaves a feature free.  A split that breaks its feature's sign is not
+    taken, and the middle of its two leaf values bounds every value further down.
+    """
+    share = (y.sum() + 0.5) / (len(y) + 1)
+    base = float(np.log(share / (1 - share)))
+    edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x.T]
+    bins = np.stack([np.searchsorted(e, column) for e, column in zip(edges, x.T)], axis=1)
+    inner = 2 ** depth - 1
+    features = np.zeros((rounds, inner), np.int64)
+    cuts = np.full((rounds, inner), np.inf)
+    values = np.zeros((rounds, inner + 1))
+    score = np.full(len(y), base)
+    for tree in range(rounds):
+        p = 1 / (1 + np.exp(-score))
+        pull, weight = y - p, p * (1 - p)
+        members = {0: np.arange(len(y))}
+        limits = {0: (-np.inf, np.inf)}
+        for node in range(2 * inner + 1):
+            rows, (low, high) = members[node], limits[node]
+            own = float(np.clip(pull[rows].sum() / (weight[rows].sum() + penalty), low, high))
+            if node >= inner:
+                values[tree, node - inner] = rate * own
+                score[rows] += rate * own
+                continue
+            best = _best_split(bins[rows], pull[rows], weight[rows], signs, (low, high), penalty)
+            right = np.zeros(len(rows), bool)
+            limits[2 * node + 1] = limits[2 * node + 2] = (low, high)
+            if best:
+                feature, at, left_value, right_value = best
+                right = bins[rows, feature] > at
+                features[tree, node], cuts[tree, node] = feature, edges[feature][at]
+                middle = (left_value + right_value) / 2
+                if signs[feature] > 0:
+                    limits[2 * node + 1], limits[2 * node + 2] = (low, middle), (middle, high)
+                elif signs[feature] < 0:
+                    limits[2 * node + 1], limits[2 * node + 2] = (middle, high), (low, middle)
+            members[2 * node + 1], members[2 * node + 2] = rows[~right], rows[right]
+    return Trees(base, features, cuts, values)
+
+
+def _best_split(bins: np.ndarray, pull: np.ndarray, weight: np.ndarray, signs: np.ndarray,
+                limits: tuple[float, float], penalty: float) -> tuple[int, int, float, float] | None:
+    """The feature, bin and two leaf values that lower the loss most, or None."""
+    def gain(g: np.ndarray, h: np.ndarray, value: np.ndarray) -> np.ndarray:
+        return 2 * g * value - (h + penalty) * value ** 2
+
+    total_g, total_h = pull.sum(), weight.sum()
+    whole = gain(total_g, total_h, np.clip(total_g / (total_h + penalty), *limits))
+    best, found = whole + 1e-6, None
+    for feature, sign in enumerate(signs):
+        g = np.cumsum(np.bincount(bins[:, feature], pull, BINS))[:-1]
+        h = np.cumsum(np.bincount(bins[:, feature], weight, BINS))[:-1]
+        left = np.clip(g / (h + penalty), *limits)
+        right = np.clip((total_g - g) / (total_h - h + penalty), *limits)
+        gains = gain(g, h, left) + gain(total_g - g, total_h - h, right)
+        gains[(sign * (right - left) < 0) | (h <= 0) | (total_h - h <= 1e-12)] = -np.inf
+        at = int(np.argmax(gains))
+        if gains[at] > best:
+            best, found = gains[at], (feature, at, float(left[at]), float(right[at]))
+    return found

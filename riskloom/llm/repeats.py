@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.words import Texts, occurs_twice, slices
+
 CHUNK_BYTES = 12 << 20
 RANGE_VALUES = 2 << 20
 
@@ -62,12 +64,7 @@ def map_with_repeats(docs: DataFrame, windows: Windows,
 
     def search(group: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_buffer(), kind) for x in group["hashes"]]
-        values = np.concatenate(sent)
-        order = np.argsort(values, kind="stable")
-        same = values[order[1:]] == values[order[:-1]]
-        twice = np.zeros(len(values), bool)
-        twice[order[1:][same]] = True
-        twice[order[:-1][same]] = True
+        twice = occurs_twice(np.concatenate(sent))
         ends = np.cumsum([len(x) for x in sent])
         bits_of = [np.packbits(twice[b - len(x): b]).tobytes() for x, b in zip(sent, ends)]
         return pa.table({"chunk": group["chunk"], "part": group["part"],
@@ -93,9 +90,7 @@ def map_with_repeats(docs: DataFrame, windows: Windows,
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema)
 
 
-def column_slices(group: pa.Table) -> Iterator:
+def column_slices(group: pa.Table) -> Iterator[Texts]:
     """The texts of a chunk in slices small enough to hash in memory."""
-    from riskloom.llm.words import slices
-
     text = group["text"]
     return slices(text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text)

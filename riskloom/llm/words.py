@@ -50,6 +50,17 @@ def run_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def occurs_twice(values: np.ndarray, after_first: bool = False) -> np.ndarray:
+    """Whether each value has an equal one anywhere, or with ``after_first`` an equal one before it."""
+    order = np.argsort(values, kind="stable")
+    same = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = True
+    if not after_first:
+        found[order[:-1][same]] = True
+    return found
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -75,6 +86,16 @@ class Texts:
         ends = np.flatnonzero(before & (~after | edge))
         return starts, ends, np.searchsorted(starts, self.bounds)
 
+    def line_spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text number of every line that holds a word."""
+        breaks = np.flatnonzero(self.data == 10)
+        starts = np.sort(np.concatenate((self.bounds[:-1], breaks + 1)))
+        ends = np.sort(np.concatenate((breaks, self.bounds[1:])))
+        full = np.concatenate(([0], np.cumsum(~_BLANK[self.data])))
+        kept = full[ends] > full[starts]
+        starts, ends = starts[kept], ends[kept]
+        return starts, ends, np.searchsorted(self.bounds, starts, "right") - 1
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """Hash of each span of bytes; ``lower`` treats A-Z as a-z."""
         data = _LOWER[self.data] if lower else self.data
