@@ -124,14 +124,18 @@ def slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
-def window_hashes(values: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(values: np.ndarray, firsts: np.ndarray, width: int,
+                  keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every ``width`` consecutive values within one text.
 
     ``firsts`` holds the index of each text's first value and the total.  Returns
     the hashes in order and, for each text, the index of its first window (plus
-    the total); a text with fewer values has none.
+    the total).  A text with fewer values has no window, or with ``keep_short`` one
+    of all its values, if it has any.
     """
-    counts = np.maximum(np.diff(firsts) - width + 1, 0)
+    sizes = np.diff(firsts)
+    counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1) if keep_short else 0)
     window_firsts = np.concatenate(([0], np.cumsum(counts)))
     starts = np.arange(window_firsts[-1]) + np.repeat(firsts[:-1] - window_firsts[:-1], counts)
-    return run_hashes(values, starts, starts + width), window_firsts
+    ends = np.minimum(starts + width, np.repeat(firsts[1:], counts))
+    return run_hashes(values, starts, ends), window_firsts
