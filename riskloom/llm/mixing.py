@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
 MOST_REPEATS = 3
 MOST_SOURCES = 100_000
-SHARD_ROWS = 100_000
+SHARD_ROWS = 10_000
 
 
 def cycling_weights(n: int) -> list[float]:
