@@ -1,13 +1,19 @@
 """Link documents that share most of their word shingles, and keep one of each group.
 
-1. Shingles that occur in no other document are counted.  A document with too many
-   of them cannot be similar enough to any other, so most of a corpus ends here.
+1. Documents are counted for every shingle.  One with too many shingles of its own
+   cannot be similar enough to any other, so most of a corpus ends here.
 2. The rest is reduced to one document per set of shingles and gets MinHash
    signatures.  A multi-index join finds all pairs whose signatures differ in at
    most ``MOST_ERRORS`` slots: such a pair has a chunk with at most one error, so
    it agrees on that chunk with one slot left out.
 3. In each bucket of that index all documents are compared with one centre; then
    only pairs that are not connected yet.  Every link is confirmed on full sets.
+
+A bucket may hold thousands of versions of one text of which many fall just short of
+a link.  Comparing all of them would take the square of their number.  But two of
+them either share a shingle that few documents have, which an index of such shingles
+finds, or they share only common ones, and then their counts of common shingles tell
+whether they can be similar enough.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import component_roots
-from riskloom.llm.repeats import column_slices, map_with_repeats
+from riskloom.llm.repeats import column_slices, map_with_counts
 from riskloom.llm.words import Texts, mix, occurs_twice, window_hashes
 from riskloom.session import table, work_root
 
@@ -28,6 +34,8 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SLOTS = 13, 5
 SLOTS = CHUNKS * CHUNK_SLOTS
 MOST_ERRORS = 2 * CHUNKS - 1
+FEW = 50  # documents with a shingle that isn't common, or in a bucket that isn't crowded
+SIZES = ["n_shingles", "n_met", "n_common"]
 _FACTORS = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,26 +60,28 @@ def _describe_sets(docs: DataFrame, percent: int) -> DataFrame:
         found = [_shingles(part)[0] for part in column_slices(group)]
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
-    def describe(group: pa.Table, repeated: np.ndarray) -> pa.Table:
+    def describe(group: pa.Table, counts: np.ndarray) -> pa.Table:
         rows, at = [], 0
         for part in column_slices(group):
             values, firsts = _shingles(part)
             for a, b in zip(firsts[:-1], firsts[1:]):
-                alone = int(b - a - repeated[at + a: at + b].sum())
-                if b == a or 100 * (b - a - alone) < percent * (b - a):
-                    rows.append((int(b - a), alone, None, None, None))
+                own, count = values[a:b], counts[at + a: at + b]
+                sizes = (int(b - a), int((count > 1).sum()), int((count > FEW).sum()))
+                if b == a or 100 * sizes[1] < percent * sizes[0]:
+                    rows.append((*sizes, None, None, None, None))
                     continue
-                own = np.sort(values[a:b])
+                order = np.argsort(own)
+                own, rare = own[order], (count[order] > 1) & (count[order] <= FEW)
                 digest = np.array([mix(own).sum(), mix(own * _FACTORS[0]).sum()]).tobytes()
-                rows.append((int(b - a), alone, digest, signature(own).tobytes(), own.tobytes()))
+                rows.append((*sizes, digest, signature(own).tobytes(), own.tobytes(), np.packbits(rare).tobytes()))
             at += len(values)
         columns = list(zip(*rows))
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        kinds = [pa.int64()] * 3 + [pa.binary()] * 4
         return pa.Table.from_arrays([group["doc_id"].cast(pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                                    ["doc_id", "n_shingles", "n_alone", "digest", "signature", "shingles"])
+                                    ["doc_id", *SIZES, "digest", "signature", "shingles", "rare"])
 
-    return map_with_repeats(docs, windows, describe, "doc_id long, n_shingles long, n_alone long, "
-                            "digest binary, signature binary, shingles binary", short=True)
+    return map_with_counts(docs, windows, describe, "doc_id long, n_shingles long, n_met long, n_common long, "
+                           "digest binary, signature binary, shingles binary, rare binary", short=True)
 
 
 def _index_keys(sets: DataFrame) -> DataFrame:
@@ -87,18 +97,30 @@ def _index_keys(sets: DataFrame) -> DataFrame:
                 key = mix(mix(packed) + place).astype(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key), *[pa.array(np.repeat(batch[c].to_numpy(), CHUNKS))
-                                      for c in ("doc", "n_shingles", "n_alone")]],
-                    ["key", "doc", "n_shingles", "n_alone"])
+                                      for c in ("doc", *SIZES)]],
+                    ["key", "doc", *SIZES])
+
+    return sets.select("doc", *SIZES, "signature").mapInArrow(
+        keys, "key long, doc long, n_shingles long, n_met long, n_common long")
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """``shingle``, ``doc`` and ``root`` for every shingle that only a few documents have."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, root, own, rare in zip(*(batch[c] for c in ("doc", "root", "shingles", "rare"))):
+                own = np.frombuffer(own.as_buffer(), np.int64)
+                own = own[np.unpackbits(np.frombuffer(rare.as_buffer(), np.uint8), count=len(own)).astype(bool)]
+                yield pa.RecordBatch.from_pydict({"shingle": own, "doc": np.repeat(doc.as_py(), len(own)),
+                                                  "root": np.repeat(root.as_py(), len(own))})
 
-    return sets.select("doc", "n_shingles", "n_alone", "signature").mapInArrow(
-        keys, "key long, doc long, n_shingles long, n_alone long")
+    return sets.select("doc", "root", "shingles", "rare").mapInArrow(explode, "shingle long, doc long, root long")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar enough, by their sizes and the shingles they share with nobody."""
-    n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    most = F.least(n_a - F.col(f"{a}.n_alone"), n_b - F.col(f"{b}.n_alone"))
-    return 100 * most >= percent * (n_a + n_b - most)
+def _may_link(a: str, b: str, shared: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if all they share is among their ``shared`` shingles."""
+    most = F.least(f"{a}.{shared}", f"{b}.{shared}")
+    return 100 * most >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - most)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,27 +167,34 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     work_root(docs.sparkSession)
     described = _describe_sets(docs, percent).checkpoint()
     sets = described.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc"), *[F.min(c).alias(c) for c in ("n_shingles", "n_alone")],
-        F.min("signature").alias("signature"), F.min("shingles").alias("shingles")).checkpoint()
+        F.min("doc_id").alias("doc"),
+        *[F.min(c).alias(c) for c in (*SIZES, "signature", "shingles", "rare")]).checkpoint()
     keys = _index_keys(sets)
     # The centre of a bucket is the document with the smallest share of shingles of its own.
     centres = (keys.groupBy("key").agg(
-        F.min_by(F.struct("doc", "n_shingles", "n_alone"),
-                 F.struct(F.col("n_alone") / F.col("n_shingles"), "doc")).alias("c"),
+        F.max_by(F.struct("doc", *SIZES), F.struct(F.col("n_common") / F.col("n_shingles"),
+                                                   F.col("n_met") / F.col("n_shingles"), -F.col("doc"))).alias("c"),
         F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", "c.*").alias("c"))
-    pairs = (keys.alias("k").join(centres, "key").filter(F.col("k.doc") != F.col("c.doc"))
-             .filter(_may_link("k", "c", percent))
+    pairs = (keys.alias("k").join(centres, "key")
+             .filter((F.col("k.doc") != F.col("c.doc")) & _may_link("k", "c", "n_met", percent))
              .select(F.col("k.doc").alias("a"), F.col("c.doc").alias("b")).distinct())
     links = _confirmed(pairs, sets, percent).checkpoint()
     roots = component_roots(links)
     placed = (keys.join(roots, F.col("doc") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "doc")).drop("node"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = placed.join(mixed.select("key"), "key", "left_semi").checkpoint()
-    apart = (placed.alias("x").join(placed.alias("y"), "key")
-             .filter((F.col("x.root") < F.col("y.root")) & _may_link("x", "y", percent))
-             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
-    more = _confirmed(apart, sets, percent)
+    mixed = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                       F.count(F.lit(1)).alias("n")).filter("low < high").select("key", "n"))
+    placed = placed.join(mixed, "key").checkpoint()
+    apart = F.col("x.root") < F.col("y.root")
+    both = [F.col("x.doc").alias("a"), F.col("y.doc").alias("b")]
+    # All pairs of a small bucket; of a crowded one those that common shingles may link.
+    near = (placed.alias("x").join(placed.alias("y"), "key")
+            .filter(apart & _may_link("x", "y", "n_met", percent)
+                    & ((F.col("x.n") <= FEW) | _may_link("x", "y", "n_common", percent))).select(*both))
+    crowded = placed.filter(F.col("n") > FEW).select("doc", "root").distinct()
+    rare = _rare_shingles(sets.join(crowded, "doc"))
+    sharing = rare.alias("x").join(rare.alias("y"), "shingle").filter(apart).select(*both)
+    more = _confirmed(near.unionByName(sharing).distinct(), sets, percent)
     roots = component_roots(links.unionByName(more))
     members = (sets.select("digest", "doc").join(roots, F.col("doc") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "doc").alias("root")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.repeats import column_slices, map_with_repeats
+from riskloom.llm.repeats import column_slices, map_with_counts
 from riskloom.llm.words import window_hashes
 from riskloom.session import table
 
@@ -41,13 +41,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
             found.append(window_hashes(part.hashes(starts, ends), firsts, width)[0])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
-    def remove(group: pa.Table, repeated: np.ndarray) -> pa.Table:
+    def remove(group: pa.Table, counts: np.ndarray) -> pa.Table:
         words, gone, spans, kept = [], [], [], []
         at = 0
         for text in group["text"]:
             tokens = text.as_buffer().to_pybytes().split()
             n = max(0, len(tokens) - width + 1)
-            hits = np.flatnonzero(repeated[at: at + n])
+            hits = np.flatnonzero(counts[at: at + n] > 1)
             at += n
             words.append(len(tokens))
             if not len(hits):
@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
             "removed": pa.array(spans, pa.list_(pa.struct({"first": pa.int32(), "last": pa.int32()}))),
             "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    return map_with_repeats(docs, windows, remove, SCHEMA)
+    return map_with_counts(docs, windows, remove, SCHEMA)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

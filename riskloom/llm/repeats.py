@@ -1,10 +1,10 @@
-"""Find which hashed windows of a corpus occur more than once.
+"""Count how often each hashed window of a corpus occurs.
 
 Windows outnumber everything else, so they never become rows.  Documents are
 dealt into chunks of a bounded size.  Each chunk sends the sorted distinct hashes
-of its windows, one binary value per range of hashes; each range is searched for
-hashes that two chunks sent, and answers every chunk with one bit per hash.  A
-window repeated a million times costs at most one hash per chunk.
+of its windows with their counts, one binary value per range of hashes; each range
+adds up what the chunks sent and answers every chunk with the totals.  A window
+repeated a million times costs at most one hash per chunk.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import Texts, occurs_twice, slices
+from riskloom.llm.words import Texts, slices
 
 CHUNK_BYTES = 12 << 20
 RANGE_VALUES = 2 << 20
+MOST_COUNT = 65_535  # larger counts are given as this
 
 Windows = Callable[[pa.Table], np.ndarray]
 
@@ -36,16 +37,16 @@ def _in_order(group: pa.Table) -> pa.Table:
     return group.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def map_with_repeats(docs: DataFrame, windows: Windows,
+def map_with_counts(docs: DataFrame, windows: Windows,
                      consume: Callable[[pa.Table, np.ndarray], pa.Table], schema: str,
                      short: bool = False) -> DataFrame:
-    """Apply ``consume`` to chunks of documents, telling it which windows are repeated.
+    """Apply ``consume`` to chunks of documents, telling it how often each window occurs.
 
     ``docs`` has ``doc_id`` and ``text``.  ``windows`` turns a table of documents
-    into 64-bit hashes, the same on every call; ``consume`` gets the table and one
-    boolean per hash: whether an equal hash occurs anywhere else.  ``short`` sends
-    only 32 bits below each range's own bits: half the shuffle, and about one hash
-    in two thousand is called repeated though it is not.
+    into 64-bit hashes, the same on every call; ``consume`` gets the table and, for
+    each hash, how many equal ones the corpus holds.  ``short`` sends only 32 bits
+    below each range's own bits: half the shuffle, and about one count in two
+    thousand is too high.
     """
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
@@ -55,38 +56,43 @@ def map_with_repeats(docs: DataFrame, windows: Windows,
     kind = np.uint32 if short else np.uint64
 
     def send(group: pa.Table) -> pa.Table:
-        values = np.unique(windows(_in_order(group)))
+        values, counts = np.unique(windows(_in_order(group)), return_counts=True)
+        counts = np.minimum(counts, MOST_COUNT).astype(np.uint16)
         edges = _range_edges(values, bits)
-        parts = [(values[a:b] >> drop).astype(kind).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-        return pa.table({"chunk": pa.array(np.repeat(group["chunk"][0].as_py(), len(parts)), pa.int64()),
-                         "part": pa.array(np.arange(len(parts)), pa.int64()),
-                         "hashes": pa.array(parts, pa.binary())})
+        spans = list(zip(edges[:-1], edges[1:]))
+        return pa.table({"chunk": pa.array(np.repeat(group["chunk"][0].as_py(), len(spans)), pa.int64()),
+                         "part": pa.array(np.arange(len(spans)), pa.int64()),
+                         "hashes": pa.array([(values[a:b] >> drop).astype(kind).tobytes() for a, b in spans], pa.binary()),
+                         "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())})
 
-    def search(group: pa.Table) -> pa.Table:
+    def add(group: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_buffer(), kind) for x in group["hashes"]]
-        twice = occurs_twice(np.concatenate(sent))
+        values = np.concatenate(sent)
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint16) for x in group["counts"]])
+        order = np.argsort(values, kind="stable")
+        values = values[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+        totals = np.minimum(np.add.reduceat(counts[order], first, dtype=np.int64), MOST_COUNT) if len(first) else first
+        counts = np.empty(len(values), np.uint16)
+        counts[order] = np.repeat(totals, np.diff(np.append(first, len(values))))
         ends = np.cumsum([len(x) for x in sent])
-        bits_of = [np.packbits(twice[b - len(x): b]).tobytes() for x, b in zip(sent, ends)]
-        return pa.table({"chunk": group["chunk"], "part": group["part"],
-                         "twice": pa.array(bits_of, pa.binary())})
+        return pa.table({"chunk": group["chunk"], "part": group["part"], "counts": pa.array(
+            [counts[b - len(x): b].tobytes() for x, b in zip(sent, ends)], pa.binary())})
 
     def receive(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = _in_order(group)
-        values, where, counts = np.unique(windows(group), return_inverse=True, return_counts=True)
-        sizes = np.diff(_range_edges(values, bits))
-        twice = np.zeros(len(values), bool)
-        ends = np.cumsum(sizes)
-        for part, found in zip(answers["part"].to_pylist(), answers["twice"]):
-            n = sizes[part]
-            twice[ends[part] - n: ends[part]] = np.unpackbits(
-                np.frombuffer(found.as_buffer(), np.uint8), count=n).astype(bool)
-        return consume(group, (twice | (counts > 1))[where])
+        values, where = np.unique(windows(group), return_inverse=True)
+        edges = _range_edges(values, bits)
+        counts = np.zeros(len(values), np.uint16)
+        for part, found in zip(answers["part"].to_pylist(), answers["counts"]):
+            counts[edges[part]: edges[part + 1]] = np.frombuffer(found.as_buffer(), np.uint16)
+        return consume(group, counts[where])
 
     texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
              .repartition("chunk"))
-    answers = (texts.groupBy("chunk").applyInArrow(send, "chunk long, part long, hashes binary")
-               .groupBy("part").applyInArrow(search, "chunk long, part long, twice binary"))
+    answers = (texts.groupBy("chunk").applyInArrow(send, "chunk long, part long, hashes binary, counts binary")
+               .groupBy("part").applyInArrow(add, "chunk long, part long, counts binary"))
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema)
 
 
