@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import boosting
+from riskloom.llm.sampling import hash_sample
 from riskloom.llm.words import Texts, mix, occurs_twice, slices, window_hashes
 from riskloom.session import table
 
@@ -90,14 +91,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_00
                       lost_good: float = 0.01) -> tuple[boosting.Trees, float] | None:
     """Trees for the probability of label 1, and the cut-off below which a document goes.
 
-    Learns from at most ``most_rows`` labelled documents, those whose ids hash
-    lowest, which is what bounds the rows sent to one process.  Every fifth of them
+    Learns from about ``most_rows`` labelled documents, those whose ids hash lowest,
+    which is what bounds the rows sent to one process.  Every fifth of them
     is held out of a first fit to set the cut-off, so that about ``lost_good`` of
     the good documents fall below it.  Returns None if the labels lack one class.
     """
-    chosen = (labels.filter("doc_id is not null and quality is not null")
-              .select("doc_id", F.col("quality").cast("int").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_rows))
+    usable = (labels.filter("doc_id is not null and quality is not null")
+              .select("doc_id", F.col("quality").cast("int").alias("quality")))
+    chosen = hash_sample(usable, "doc_id", most_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = (with_text_counts(sample.select(F.struct("doc_id", "quality").alias("row"), "text"), "row")
             .select("row.doc_id", "row.quality", *COUNTS).toPandas()

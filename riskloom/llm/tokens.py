@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskloom.llm.sampling import hash_sample
 from riskloom.session import table, work_path
 
 MARK = b"TOKENS01"
@@ -88,13 +89,13 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int) -> bytes:
-    """A dictionary for id arrays, trained on at most 2,000 documents of up to 20 kB.
+    """A dictionary for id arrays, trained on about 2,000 documents of up to 20 kB.
 
-    The documents whose ids hash lowest are taken.  With too few of them to train
-    on, the dictionary is simply their ids.
+    With too few of them to train on, the dictionary is simply their ids.
     """
-    rows = (docs.filter(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCS).collect())
+    sample = hash_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_DOCS)
+    rows = sample.filter(F.octet_length("text").between(1, SAMPLE_BYTES)).collect()
+    rows.sort(key=lambda r: (str(r.doc_id), r.text))
     own = encoder(tokenizer_path)
     end = np.array([end_id], own.kind).tobytes()
     samples = [own.encode(r.text) + end for r in rows]
