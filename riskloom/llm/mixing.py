@@ -23,10 +23,17 @@ MOST_REPEATS = 3
 MOST_SOURCES = 100_000
 SHARD_ROWS = 10_000
 
+Weights = Callable[[list[int]], list[float]]
 
-def cycling_weights(n: int) -> list[float]:
+
+def cycling_weights(sizes: list[int]) -> list[float]:
     """Weights 1, 2, 3, 1, 2, 3 and so on."""
-    return [1.0 + i % 3 for i in range(n)]
+    return [1.0 + i % 3 for i in range(len(sizes))]
+
+
+def tempered_weights(sizes: list[int], power: float = 0.7) -> list[float]:
+    """Weights that grow more slowly than the sources, so that small ones gain."""
+    return [max(size, 1) ** power for size in sizes]
 
 
 def source_targets(sizes: list[int], weights: list[float], most_repeats: int = MOST_REPEATS) -> list[float]:
@@ -101,11 +108,11 @@ class Mix:
     ``docs`` needs ``doc_id`` (unique), ``source`` and ``text``; other columns are
     ignored.  A document's size is its number of words; null and blank texts have
     none and are never taken.  Sources are taken in code point order, a null source
-    last, and ``weights`` gives a weight for each.  There may be at most 100,000
+    last, and ``weights`` gives a weight for each from the list of their sizes.  There may be at most 100,000
     sources: their sizes are gathered to set the targets, and more raise an error.
     """
 
-    def __init__(self, docs: DataFrame, weights: Callable[[int], list[float]] = cycling_weights,
+    def __init__(self, docs: DataFrame, weights: Weights = cycling_weights,
                  block_words: int = BLOCK_WORDS):
         spark = docs.sparkSession
         work_root(spark)
@@ -115,7 +122,7 @@ class Mix:
                 .orderBy(F.col("source").asc_nulls_last()).limit(MOST_SOURCES + 1).collect())
         if len(rows) > MOST_SOURCES:
             raise ValueError(f"more than {MOST_SOURCES} sources")
-        targets = source_targets([r.n for r in rows], weights(len(rows)))
+        targets = source_targets([r.n for r in rows], weights([r.n for r in rows]))
         self.words = [min(round(t), MOST_REPEATS * r.n) for t, r in zip(targets, rows)]
         self.block_words, self.spark = block_words, spark
         sources = spark.createDataFrame(
@@ -146,6 +153,21 @@ class Mix:
             (F.col("_last") - F.col("_first")).alias("n_words"))
 
 
+def mix_documents(docs: DataFrame, weights: Weights = cycling_weights) -> DataFrame:
+    """The rows of ``docs``, all columns, as often as a mix takes them.
+
+    Whole documents only: one of which the mix takes a part counts if that is half of
+    it or more.  Documents without words go.
+    """
+    mix = Mix(docs, weights)
+    copies = (mix.stream().groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+              .join(mix.documents.select("doc_id", "size"), "doc_id")
+              .select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+              .filter("_times > 0"))
+    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its source's target and the words that the mix takes from it."""
     mix = Mix(table(spark, data_dir, "documents"))

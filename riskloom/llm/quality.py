@@ -115,31 +115,37 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_00
     return boosting.fit(x, y, signs), cut
 
 
+Model = tuple[boosting.Trees, float] | None
+
+
+def _verdicts(counts: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+    """Whether each text fails the fixed rules, its score by the model, and whether it stays."""
+    failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
+    if model is None:
+        return failed, None, ~failed
+    score = model[0].probability(_features(counts))
+    return failed, score, ~failed & (score >= model[1])
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """Statistics and verdict for every document.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``quality``
     (1 good, 0 junk).  Returns ``doc_id``, the counts in ``COUNTS``, ``base_failed``
     (fewer than 50 words, or more than half of them in repeated three-word
-    windows), ``quality_score`` (the model's probability that the document is good, null
-    without a model) and ``kept``.  A null or blank text counts zero everywhere and
-    fails.  Repeated rows are judged alike.  Without labels of both classes the
+    windows), ``quality_score`` (the model's probability that the document is good,
+    null without a model) and ``kept``.  A null or blank text counts zero everywhere
+    and fails.  Repeated rows are judged alike.  Without labels of both classes the
     fixed rules alone decide.
     """
     model = fit_quality_model(docs, labels, most_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.stack([batch[c].to_numpy() for c in COUNTS], axis=1)
-            if model is None:
-                quality, kept = pa.nulls(len(counts), pa.float64()), np.ones(len(counts), bool)
-            else:
-                found = model[0].probability(_features(counts))
-                quality, kept = pa.array(found), found >= model[1]
-            failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(failed), quality, pa.array(kept & ~failed)],
-                [*batch.schema.names, "base_failed", "quality_score", "kept"])
+            failed, quality, kept = _verdicts(np.stack([batch[c].to_numpy() for c in COUNTS], axis=1), model)
+            quality = pa.nulls(len(batch), pa.float64()) if quality is None else pa.array(quality)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(failed), quality, pa.array(kept)],
+                                             [*batch.schema.names, "base_failed", "quality_score", "kept"])
 
     counted = with_text_counts(docs, "doc_id")
     return counted.mapInArrow(score, ", ".join(
@@ -147,6 +153,19 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
         + ["base_failed boolean", "quality_score double", "kept boolean"]))
 
 
+def drop_junk(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs``, all columns, that ``judge_quality`` keeps."""
+    model = fit_quality_model(docs, labels, most_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [text_counts(part) for part in slices(batch["text"])]
+            if counts:
+                yield batch.filter(pa.array(_verdicts(np.concatenate(counts), model)[2]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict on every document."""
     return judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
