@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.folds import stratified_folds as _folds
 from riskloom.plans import dashboard, features, metrics, training
 from riskloom.schema import LABEL
-from riskloom.session import output_path, table
+from riskloom.session import exists, output_path, table, work_path
 from riskloom.sources import history, messages, predictions
 from riskloom.streaming import card_state, live, refresh, scoring, sinks
 from riskloom.streaming import sources as stream_sources
@@ -351,10 +351,10 @@ def _save_report(spark: SparkSession, path: str, result, scored_test: DataFrame)
     best = result.grid[result.best]
     report = spark.createDataFrame(
         [(i, float(r), int(i == result.best), p.trees, p.depth, p.learning_rate, p.row_sample,
-          p.feature_subset, p.positive_weight, p.min_rows_per_leaf) for i, (p, r) in
+          p.positive_weight, p.l1, p.l2) for i, (p, r) in
          enumerate(zip(result.grid, result.mean_recall))],
         "point int, mean_recall double, is_best int, trees int, depth int, learning_rate double, "
-        "row_sample double, feature_subset string, positive_weight double, min_rows_per_leaf int")
+        "row_sample double, positive_weight double, l1 double, l2 double")
     report.write.mode("overwrite").parquet(f"{path}_report/search")
     metrics.classification_report(scored_test).write.mode("overwrite").parquet(
         f"{path}_report/classification")
@@ -392,12 +392,14 @@ def grid_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, data_dir: str):
+    """The saved model; if none was saved yet, one is fitted and saved first.
+
+    A model that is there but cannot be loaded raises.
+    """
     path = model_path(spark, data_dir)
-    try:
-        return training.load_model(path)
-    except Exception:
-        _train_and_save(spark, data_dir)
-        return training.load_model(path)
+    if not exists(spark, path):
+        training.save_model(training.fit_model(_train_inputs(spark, data_dir)), path)
+    return training.load_model(path)
 
 
 def score_history_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,15 +410,14 @@ def score_history_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model, load it back and score the test split with both."""
-    model = _saved_model(spark, data_dir)
-    copy = output_path(spark, "models", "fraud_model_copy", data_dir)
-    training.save_model(model, copy)
-    loaded = training.load_model(copy)
+    """Fit and save the model, load it back, and score the test split with both."""
+    fitted = training.fit_model(_train_inputs(spark, data_dir))
+    path = output_path(spark, "models", "fraud_model_copy", data_dir)
+    training.save_model(fitted, path)
     test = _inputs(spark, data_dir).where("split = 'test'")
-    first = (training.score(test, model).withColumnRenamed("fraud_probability", "p_saved")
+    first = (training.score(test, fitted).withColumnRenamed("fraud_probability", "p_saved")
              .drop("fraud_prediction"))
-    both = training.score(first, loaded)
+    both = training.score(first, training.load_model(path))
     return both.select("idx", "p_saved", F.col("fraud_probability").alias("p_loaded"))
 
 
@@ -462,6 +463,18 @@ def _score_topic(spark: SparkSession, data_dir: str, run: str) -> scoring.Scorin
     return paths
 
 
+def score_live_topic(spark: SparkSession, servers: str, topic: str, model: str, folder: str):
+    """Start the scorer on a Kafka topic: every 10 seconds, at most 3,000 messages.
+
+    ``model`` is the folder that the training job saved to; tables and progress go
+    below ``folder``, from where a restart carries on.  Returns the running query.
+    """
+    paths = scoring.ScoringPaths(predictions=f"{folder}/predictions", quarantine=f"{folder}/quarantine",
+                                 batch_log=f"{folder}/batch_log", checkpoint=f"{folder}/checkpoint")
+    source = stream_sources.read_kafka_topic(spark, servers, topic)
+    return scoring.start_scoring(spark, source, model, paths)
+
+
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic through the live scorer; the resulting predictions table."""
     run = _run_folder(spark, "score_transaction_stream", data_dir)
@@ -556,4 +569,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = table.agg(F.max("inserted_at")).first()[0]
     if latest is None:
         return spark.createDataFrame([], refresh.PANEL_SCHEMA)
-    return refresh.refresh_panels(table, latest)
+    work_path(spark)  # the checkpoint folder
+    cached: list[DataFrame] = []
+    panels = refresh.refresh_panels(table, latest, cached=cached).checkpoint()
+    for frame in cached:
+        frame.unpersist()
+    return panels

@@ -1,21 +1,22 @@
 """Preprocessing, classifier training, cross-validation, scoring and persistence.
 
 The model is one Spark ML ``PipelineModel``: numeric scaling fitted on the
-training rows, a string indexer and one-hot encoder per categorical input, a
-vector assembler and class-weighted boosted trees.  Saving the pipeline keeps
-preprocessing and classifier together, and cross-validation refits the
-preprocessing inside every fold.
+training rows, a string indexer for the categorical inputs and class-weighted
+boosted trees.  Saving the pipeline keeps preprocessing and classifier together,
+and cross-validation refits the preprocessing inside every fold.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -23,13 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import DEFAULT_THRESHOLD, flag_at_threshold
+from riskloom.operators import boosting
 from riskloom.operators.folds import stratified_folds
 from riskloom.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 
 WEIGHT = "class_weight"
 SCALED = [f"z_{c}" for c in NUMERIC_INPUTS]
 INDEXED = [f"{c}_index" for c in CATEGORICAL_INPUTS]
-ENCODED = [f"{c}_onehot" for c in CATEGORICAL_INPUTS]
+TREE_INPUTS = SCALED + INDEXED
+PROBABILITY = "model_probability"
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,14 @@ class BoostingParams:
     depth: int = 12
     learning_rate: float = 0.2
     row_sample: float = 0.8
-    feature_subset: str = "all"
     positive_weight: float = 10.0
     seed: int = 42
-    # Spark ML trees have no penalty on leaf values; requiring ten rows per
-    # leaf is the closest control it offers against leaves that fit a single
-    # row, which the production model's L1 1 / L2 10 penalties prevent.
-    min_rows_per_leaf: int = 10
-    extra: dict = field(default_factory=dict)
+    # Penalties on leaf values, and the least weight of a leaf.
+    l1: float = 1.0
+    l2: float = 10.0
+    least_weight: float = 1.0
+    # Rows that one fit learns from; of more, a weighted sample is taken.
+    most_rows: int = 500_000
 
 
 PRODUCTION = BoostingParams()
@@ -115,23 +118,70 @@ class NumericScalerModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadab
             for i, (c, out) in enumerate(zip(self.getInputCols(), self.getOutputCols()))})
 
 
-# --- pipeline ----------------------------------------------------------------
+# --- classifier --------------------------------------------------------------
 
-def build_pipeline(params: BoostingParams = PRODUCTION) -> tuple[Pipeline, GBTClassifier]:
+class TreeBooster(Estimator):
+    """Fits boosted trees to scaled numbers and category indexes in a single task.
+
+    A category's splits are those of its one-hot column.  Beyond ``most_rows`` rows
+    both classes are sampled by a hash of their content, up to half of the bound each
+    if they are that large, and weigh accordingly more.
+    """
+
+    def __init__(self, params: BoostingParams):
+        super().__init__()
+        self.settings = params
+
+    def _fit(self, dataset: DataFrame) -> "TreeBoosterModel":
+        settings = self.settings
+        rows = dataset.select(*[F.col(c).cast("double") for c in (*TREE_INPUTS, LABEL, WEIGHT)])
+        frauds, total = rows.agg(F.count_if(F.col(LABEL) == 1), F.count(F.lit(1))).first()
+        if total > settings.most_rows:
+            half = settings.most_rows / 2
+            room = max(half, settings.most_rows - min(frauds, total - frauds))
+            share = F.when(F.col(LABEL) == 1, F.lit(min(1.0, room / max(frauds, 1)))).otherwise(
+                F.lit(min(1.0, room / max(total - frauds, 1))))
+            place = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / float(1 << 30)
+            rows = rows.filter(place < share).withColumn(WEIGHT, F.col(WEIGHT) / share)
+
+        def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            data = pd.concat(list(batches) or [pd.DataFrame(columns=[*TREE_INPUTS, LABEL, WEIGHT], dtype=float)])
+            data = data.sort_values(list(data.columns))  # row samples must not depend on arrival
+            trees = boosting.fit(
+                data[TREE_INPUTS].to_numpy(), data[LABEL].to_numpy(), data[WEIGHT].to_numpy(),
+                [c in INDEXED for c in TREE_INPUTS], trees=settings.trees, depth=settings.depth,
+                rate=settings.learning_rate, row_sample=settings.row_sample, l1=settings.l1, l2=settings.l2,
+                least_weight=settings.least_weight, seed=settings.seed)
+            yield pd.DataFrame({"trees": [json.dumps(trees.to_lists())]})
+
+        return TreeBoosterModel(rows.repartition(1).mapInPandas(fit, "trees string").first()[0])
+
+
+class TreeBoosterModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the probability of fraud."""
+
+    trees = Param(Params._dummy(), "trees", "fitted trees as JSON", TypeConverters.toString)
+
+    def __init__(self, trees: str = ""):
+        super().__init__()
+        self._set(trees=trees)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees = boosting.Trees.from_lists(json.loads(self.getOrDefault(self.trees)))
+
+        @F.pandas_udf("double")
+        def probability(*inputs: pd.Series) -> pd.Series:
+            return pd.Series(trees.probability(np.column_stack(inputs)))
+
+        return dataset.withColumn(PROBABILITY, probability(*[F.col(c).cast("double") for c in TREE_INPUTS]))
+
+
+def build_pipeline(params: BoostingParams = PRODUCTION) -> Pipeline:
     """Preprocessing and classifier as one estimator."""
+    # Unseen and null values get an index of their own, which no tree has met.
     indexer = StringIndexer(inputCols=CATEGORICAL_INPUTS, outputCols=INDEXED,
                             handleInvalid="keep", stringOrderType="alphabetAsc")
-    # The indexer's extra slot for unseen and null values is the one dropped,
-    # so such values encode as all zeros.
-    encoder = OneHotEncoder(inputCols=INDEXED, outputCols=ENCODED, dropLast=True)
-    assembler = VectorAssembler(inputCols=SCALED + ENCODED, outputCol="features")
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT,
-                        maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
-                        subsamplingRate=params.row_sample,
-                        featureSubsetStrategy=params.feature_subset, lossType="logistic",
-                        minInstancesPerNode=params.min_rows_per_leaf, seed=params.seed,
-                        **params.extra)
-    return Pipeline(stages=[NumericScaler(), indexer, encoder, assembler, gbt]), gbt
+    return Pipeline(stages=[NumericScaler(), indexer, TreeBooster(params)])
 
 
 def with_class_weight(df: DataFrame, positive_weight: float) -> DataFrame:
@@ -155,7 +205,7 @@ class SearchResult:
 def _recall(model: PipelineModel, rows: DataFrame) -> float:
     """Recall of class 1 at the classifier's own 0.5 cut-off; 0 when there are no frauds."""
     out = model.transform(rows).agg(
-        F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 1)).alias("tp"),
+        F.count_if((F.col(LABEL) == 1) & (F.col(PROBABILITY) >= 0.5)).alias("tp"),
         F.count_if(F.col(LABEL) == 1).alias("pos")).first()
     return out["tp"] / out["pos"] if out["pos"] else 0.0
 
@@ -173,8 +223,7 @@ def grid_search(train: DataFrame, grid: list[BoostingParams], k: int = 3, seed:
     rows = folded.withColumn(LABEL, F.col(LABEL).cast("double")).persist()
 
     def fit(point: int, data: DataFrame) -> PipelineModel:
-        pipeline, _ = build_pipeline(grid[point])
-        return pipeline.fit(with_class_weight(data, grid[point].positive_weight))
+        return build_pipeline(grid[point]).fit(with_class_weight(data, grid[point].positive_weight))
 
     def fold_recall(point: int, fold: int) -> float:
         model = fit(point, rows.where(F.col("fold") != fold))
@@ -199,17 +248,15 @@ def grid_search(train: DataFrame, grid: list[BoostingParams], k: int = 3, seed:
 
 def fit_model(train: DataFrame, params: BoostingParams = PRODUCTION) -> PipelineModel:
     """Fit preprocessing and classifier on all training rows."""
-    pipeline, _ = build_pipeline(params)
-    return pipeline.fit(_training_rows(train, params.positive_weight))
+    return build_pipeline(params).fit(_training_rows(train, params.positive_weight))
 
 
 def score(df: DataFrame, model: PipelineModel, threshold: float = DEFAULT_THRESHOLD,
           keep: list[str] | None = None) -> DataFrame:
     """Add ``fraud_probability`` and ``fraud_prediction`` (probability >= threshold)."""
     out = model.transform(df)
-    p = vector_to_array("probability")[1]
     cols = keep if keep is not None else df.columns
-    return out.select(*cols, p.alias("fraud_probability")).withColumn(
+    return out.select(*cols, F.col(PROBABILITY).alias("fraud_probability")).withColumn(
         "fraud_prediction", flag_at_threshold("fraud_probability", threshold))
 
 

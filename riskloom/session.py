@@ -35,15 +35,20 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, models and stream checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local test) does the library pick a fresh folder of its own and
-    register it as the checkpoint folder.
+    none, and only on a local master, does the library pick a fresh folder of its
+    own and register it as the checkpoint folder; on a cluster that would be a
+    different disk on every machine, so it raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="riskloom-")
         spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -52,6 +57,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def output_path(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
     """Stable folder for what a job writes from the tables in ``data_dir``.
 

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.time import epoch_seconds
 from riskloom.plans import dashboard
 
-PANEL_SCHEMA = "panel string, label string, t bigint, value double"
+PANEL_SCHEMA = ("panel string, label string, t bigint, value double, lat double, long double, "
+                "name string, state string")
+PANELS = ["amount_histogram", "transactions_over_time", "total_transactions", "flagged_amount_histogram",
+          "flagged_over_time", "flagged_count", "flagged_locations", "flagged_details"]
 REFRESH_SECONDS = 10
 WINDOW_HOURS = 3
 
@@ -29,7 +32,9 @@ def _ms(c: str) -> F.Column:
 
 def refresh_panels(table: DataFrame, now: datetime, hours: int = WINDOW_HOURS,
                    cached: list | None = None) -> DataFrame:
-    """The eight live panels over ``[now - hours, now]`` as (panel, label, t, value) rows.
+    """The eight live panels over ``[now - hours, now]`` as rows of ``PANEL_SCHEMA``.
+
+    Map rows carry the cardholder's position, listing rows name and state.
 
     The persisted slice is appended to ``cached`` so a caller can release it.
     """
@@ -55,13 +60,21 @@ def refresh_panels(table: DataFrame, now: datetime, hours: int = WINDOW_HOURS,
             F.lit("flagged_count"), nul_s, nul_t, F.col("count").cast("double")),
         dashboard.flagged_locations(recent, start, now).select(
             F.lit("flagged_locations"), "trans_num", _ms("inserted_at"),
-            F.col("fraud_probability")),
+            F.col("fraud_probability"), "lat", "long"),
         dashboard.flagged_details(recent, start, now).select(
-            F.lit("flagged_details"), "trans_num", _ms("inserted_at"), F.col("amount")),
+            F.lit("flagged_details"), "trans_num", _ms("inserted_at"), F.col("amount"),
+            F.concat_ws(" ", "first", "last").alias("name"), "state"),
     ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.union(p)
+    # What only some panels have.
+    extra = {"flagged_locations": ["lat", "long"], "flagged_details": ["name", "state"]}
+    kinds = {"lat": "double", "long": "double", "name": "string", "state": "string"}
+    out = None
+    for name, panel in zip(PANELS, panels):
+        own = panel.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()
+                                  if c not in extra.get(name, [])])
+        own = own.toDF(*["panel", "label", "t", "value", *own.columns[4:]]).select(
+            "panel", "label", "t", "value", *kinds)
+        out = own if out is None else out.unionByName(own)
     return out
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import jobs
+from riskloom.functions import haversine_km, safe_log1p
 from riskloom.operators.card_history import card_history
 from riskloom.plans import features
 from riskloom.expected_sql import sql_for
@@ -94,3 +95,10 @@ def test_distance_examples(spark):
     assert round(out[3].distance_user_to_merch, 6) == 20015.086796
     assert out[4].distance_user_to_merch is None and out[1].log_amt is None
     assert out[1].log_city_pop == 0.0
+
+
+def test_nan_coordinate_gives_no_distance(spark):
+    row = spark.createDataFrame([(float("nan"), 1.0)], "a double, b double").select(
+        F.isnan(haversine_km("a", "b", "b", "b")).alias("nan"),
+        safe_log1p(haversine_km("a", "b", "b", "b")).alias("log")).first()
+    assert row.nan and row.log is None

@@ -168,3 +168,30 @@ def test_publish_round_trip(spark, scale):
     # An empty string reads back as null, so compare with empties nulled.
     want = Counter({(k, tuple(None if x == "" else x for x in v)): n for (k, v), n in want.items()})
     assert got == want
+
+
+def _one(spark, **changes):
+    """A well-formed line, made up, with some fields changed."""
+    fields = dict(zip(HISTORY_COLUMNS, [
+        "1", "2025-07-01 10:00:00", "4000000000000000", "Shop", "misc_net", "5.5", "A", "B", "F", "1 St", "X",
+        "NY", "00001", "1.0", "2.0", "100", "job", "1990-01-01", "t1", "1", "1.5", "2.5", "0"]))
+    line = ",".join({**fields, **changes}[c] for c in HISTORY_COLUMNS)
+    return spark.createDataFrame([(b"k", line.encode(), "t", 0, 1, datetime(2025, 7, 1))],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
+
+
+def test_quotes_inside_a_field_are_text(spark):
+    row = messages.good_messages(_one(spark, merchant='5" pipe', street='6" pipe')).first()
+    assert (row.merchant, row.street) == ('5" pipe', '6" pipe')
+
+
+def test_a_line_feed_after_a_time_is_an_error(spark):
+    changed = _one(spark, trans_date_trans_time='"2025-07-01 10:00:00\n"')
+    assert messages.quarantine_messages(changed).first().reason == "event_time"
+
+
+def test_published_numbers_parse_back(spark):
+    values = [20_000_000.0, 0.0005, 1e-7, 123456789.125, -3.0, 0.0, 1.7976931348623157e20]
+    out = spark.createDataFrame([(v,) for v in values], "x double").select(
+        "x", messages.csv_field(F.col("x"), number=True).alias("s")).collect()
+    assert all("E" not in r.s and float(r.s) == r.x for r in out), out

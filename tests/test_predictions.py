@@ -78,3 +78,24 @@ def test_history_csv_round_trip(spark, tmp_path):
         return Counter(tuple(None if v == "" else v for v in r) for r in normalise(df.collect()))
 
     assert rows(back) == rows(raw)
+
+
+def _stored(spark, rows):
+    cols = "trans_num string, idx long, trans_date_trans_time string, inserted_at string, v int"
+    return spark.createDataFrame(rows, cols).withColumns({
+        "trans_date_trans_time": F.col("trans_date_trans_time").cast("timestamp_ntz"),
+        "inserted_at": F.col("inserted_at").cast("timestamp_ntz")})
+
+
+def test_copies_across_a_month_end_collapse(spark, tmp_path):
+    # Made up: one transaction stored in two months, the second holding nothing else.
+    rows = _stored(spark, [("a", 1, "2025-08-31 23:59:59", "2025-09-01 00:00:01", 1),
+                           ("a", 1, "2025-09-01 00:00:00", "2025-09-01 00:00:05", 2),
+                           ("b", 2, "2025-07-01 00:00:00", "2025-07-01 00:00:01", 3)])
+    path = str(tmp_path / "d")
+    predictions.write_by_month(rows, path)
+    predictions.dedupe_in_place(spark, path)
+    assert sorted((r.trans_num, r.v) for r in predictions.read_table(spark, path).collect()) == [("a", 1), ("b", 3)]
+    predictions.merge_upsert(spark, path, _stored(spark, [("a", 1, "2025-09-02 00:00:00", "2025-09-02 00:00:00", 9)]),
+                             unique=True)
+    assert sorted((r.trans_num, r.v) for r in predictions.read_table(spark, path).collect()) == [("a", 9), ("b", 3)]

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom import jobs
+from riskloom.operators import boosting
 from riskloom.operators.folds import stratified_folds
 from riskloom.plans import training
 from riskloom.expected_sql import sql_for
@@ -70,11 +73,11 @@ def test_model_scores_in_range_and_survive_save(spark, small_model, tmp_path):
 def test_assembled_entries_match_pipeline_vectors(spark, small_model):
     rows = jobs._inputs(spark, data_dir("sf0.01"))
     got = jobs.assemble_feature_vectors(spark, data_dir("sf0.01"))
-    # The fitted pipeline's own vectors, up to the assembler stage.
-    stages = small_model.stages[:4]
-    vec = rows
-    for st in stages:
-        vec = st.transform(vec)
+    # The vectors that Spark ML assembles from the fitted scaling and indexes.
+    encoded = [f"{c}_onehot" for c in CATEGORICAL_INPUTS]
+    vec = small_model.stages[1].transform(small_model.stages[0].transform(rows))
+    vec = OneHotEncoder(inputCols=training.INDEXED, outputCols=encoded, dropLast=True).fit(vec).transform(vec)
+    vec = VectorAssembler(inputCols=training.SCALED + encoded, outputCol="features").transform(vec)
     want = Counter()
     for r in vec.select("idx", "split", vector_to_array("features").alias("v")).collect():
         for i, x in enumerate(r.v):
@@ -84,19 +87,40 @@ def test_assembled_entries_match_pipeline_vectors(spark, small_model):
     assert have == want
 
 
-def test_unseen_category_encodes_as_zeros(spark):
-    train = spark.createDataFrame([("a",), ("b",)], "gender string")
-    for c in CATEGORICAL_INPUTS[1:]:
-        train = train.withColumn(c, F.lit("x"))
-    pipe, _ = training.build_pipeline(SMALL)
-    indexer, encoder = pipe.getStages()[1], pipe.getStages()[2]
-    m1 = indexer.fit(train)
-    m2 = encoder.fit(m1.transform(train))
-    test = spark.createDataFrame([("a",), ("b",), ("zz",), (None,)], "gender string")
-    for c in CATEGORICAL_INPUTS[1:]:
-        test = test.withColumn(c, F.lit("x"))
-    out = m2.transform(m1.transform(test)).select(vector_to_array("gender_onehot").alias("v"))
-    assert [list(r.v) for r in out.collect()] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
+def test_unseen_and_null_categories_are_scored(spark, small_model):
+    rows = jobs._inputs(spark, data_dir("sf0.01")).limit(3)
+    odd = rows.withColumns({"job": F.lit("never seen"), "gender": F.lit(None).cast("string")})
+    scores = [r.fraud_probability for r in training.score(odd, small_model).collect()]
+    assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
+
+
+def test_a_bounded_fit_keeps_the_frauds(spark):
+    inputs = jobs._train_inputs(spark, data_dir("sf0.1"))
+    model = training.fit_model(inputs, training.BoostingParams(trees=20, depth=4, most_rows=2000))
+    got = training.score(jobs._inputs(spark, data_dir("sf0.1")).where("split = 'test'"), model).agg(
+        F.avg(F.when(F.col("is_fraud") == 1, F.col("fraud_probability"))),
+        F.avg(F.when(F.col("is_fraud") == 0, F.col("fraud_probability")))).first()
+    assert got[0] > 5 * got[1]
+
+
+def test_trees_separate_numbers_and_categories():
+    random = np.random.default_rng(1)
+    x = np.column_stack([random.normal(size=2000), random.integers(0, 9, 2000)])
+    y = ((x[:, 0] > 1) | (x[:, 1] == 4)).astype(float)
+    trees = boosting.fit(x, y, categories=[False, True], trees=30, depth=3)
+    assert ((trees.probability(x) >= 0.5) == y).mean() > 0.99
+    again = boosting.Trees.from_lists(trees.to_lists())
+    assert (again.probability(x) == trees.probability(x)).all()
+    assert len(trees.probability(x[:0])) == 0
+
+
+def test_trees_respect_the_sign_of_a_column():
+    random = np.random.default_rng(2)
+    x = random.normal(size=(3000, 2))
+    y = (np.sin(3 * x[:, 0]) + x[:, 1] > 0).astype(float)
+    trees = boosting.fit(x, y, signs=[1, 0], trees=40, depth=4)
+    grid = np.column_stack([np.linspace(-3, 3, 200), np.full(200, 0.3)])
+    assert (np.diff(trees.probability(grid)) >= 0).all()
 
 
 def test_numeric_inputs_listed_once():
