@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import boosting
 from riskloom.llm.sampling import hash_sample
 from riskloom.llm.words import Texts, mix, occurs_twice, slices, window_hashes
+from riskloom.operators import boosting
 from riskloom.session import table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -106,13 +106,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_00
     x, y = _features(rows[COUNTS].to_numpy()), (rows["quality"].to_numpy() == 1).astype(float)
     if len(np.unique(y)) < 2:
         return None
-    signs = np.array(list(FEATURES.values()))
+    signs = list(FEATURES.values())
     held = np.arange(len(y)) % 5 == 0
     cut = 0.5
     if len(np.unique(y[~held])) == 2 and y[held].any():
-        good = boosting.fit(x[~held], y[~held], signs).probability(x[held & (y == 1)])
+        good = boosting.fit(x[~held], y[~held], signs=signs).probability(x[held & (y == 1)])
         cut = min(0.5, float(np.quantile(good, lost_good)))
-    return boosting.fit(x, y, signs), cut
+    return boosting.fit(x, y, signs=signs), cut
 
 
 Model = tuple[boosting.Trees, float] | None
