@@ -28,7 +28,7 @@ from riskloom.session import table
 
 SPACE = "▁"
 N_BEST = 4
-MOST_KNOWN = 500_000
+MOST_KNOWN = 150_000
 BYTE_COST = 12.0
 LONG_WORD = 24  # characters; longer words are searched one by one
 TOGETHER = 20_000

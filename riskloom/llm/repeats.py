@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.words import Texts, slices
 
-CHUNK_BYTES = 12 << 20
-RANGE_VALUES = 2 << 20
+CHUNK_BYTES = 8 << 20
+RANGE_VALUES = 1 << 20
 MOST_COUNT = 65_535  # larger counts are given as this
 
 Windows = Callable[[pa.Table], np.ndarray]
