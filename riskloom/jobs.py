@@ -503,8 +503,8 @@ def continuous_card_history_stream(spark: SparkSession, data_dir: str) -> DataFr
     run = _run_folder(spark, "continuous_card_history_stream", data_dir)
     stream = card_state.continuous_card_history(_good_stream(spark, data_dir, run))
     result = _changelog_run(spark, stream, run, "continuous_card_history")
-    return sinks.read_latest(spark, result, ["topic", "partition", "offset"],
-                             card_state.OUTPUT_SCHEMA)
+    return card_state.with_earlier_days(sinks.read_latest(
+        spark, result, ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Card history kept across micro-batches, so serving sees what training sees.
 
-Per card the state holds a compact summary of the *settled* history (how
-many messages, the last ``frame - 1`` amounts) and the *open* messages whose
-event time is not yet behind the watermark.  A new message is placed among
-the open ones in (event time, idx, partition, offset) order, and every open
-message from that place on is re-emitted with its updated count and rolling
-mean; a downstream upsert keeps each message's last version.  When the
-watermark passes open messages (on data or on the card's event-time timeout,
-for cards that went quiet), they are folded into the summary.  With a
-watermark delay above the largest delivery lateness, the final result equals
-one window over the whole stream, whatever the micro-batch boundaries.
+The state holds one entry per card and event day: that day's messages in (event time,
+idx, partition, offset) order.  A new message is put in its place, and it and the
+day's messages after it are emitted with their place in the day and the amounts just
+before them; a downstream upsert keeps each message's last version.  A message may
+come as late as it likes, or be dated far ahead: it changes its own day only.  The
+watermark follows the broker's time of arrival, not the event time, and only serves to
+forget days that had no message for long.  Earlier days are added when the result is read.  A busy card's
+history is spread over its days instead of growing in one entry.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,70 +28,62 @@ from riskloom.functions import epoch_micros
 # value means executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "settled long, tail string, open string"
+FRAME = 10  # messages that the rolling mean covers
+IDLE_DAYS = 60
+STATE_SCHEMA = "messages string"
 OUTPUT_SCHEMA = ("topic string, partition int, offset long, idx long, user_id string, "
-                 "tx_count_user int, amt_mean_user double")
-OUTPUT_COLUMNS = ["topic", "partition", "offset", "idx", "user_id", "tx_count_user",
-                  "amt_mean_user"]
+                 "day long, place int, recent array<double>")
+_COLUMNS = ["topic", "partition", "offset", "idx", "user_id", "day", "place", "recent"]
 _ROW = ["_t", "idx", "partition", "offset", "topic", "amt"]
+_IDLE_MS = IDLE_DAYS * 86_400_000
 
 
-def _order(row):
-    return (row[0], row[1], row[2], row[3])
+def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put new messages among those of one card and day, and emit what they change."""
+    if state.hasTimedOut:
+        # Nothing came for a card's day in ``IDLE_DAYS`` days.
+        state.remove()
+        return
+    known = json.loads(state.get[0]) if state.exists else []
+    fresh, arrived = [], state.getCurrentWatermarkMs()
+    for batch in batches:
+        fresh += [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in row]
+                  for row in batch[_ROW].itertuples(index=False)]
+        arrived = max(arrived, int(batch["_arrived_ms"].max()))
+    rows = sorted(known + fresh, key=lambda r: r[:4])
+    first = rows.index(min(fresh, key=lambda r: r[:4]))
+    state.update((json.dumps(rows),))
+    state.setTimeoutTimestamp(arrived + _IDLE_MS)
+    amounts = [r[5] for r in rows]
+    yield pd.DataFrame(
+        [(r[4], r[2], r[3], r[1], *key, i, amounts[max(0, i + 1 - FRAME): i + 1])
+         for i, r in enumerate(rows[first:], first)], columns=_COLUMNS)
 
 
-def history_updater(frame: int = 10):
-    """The per-card state function for ``applyInPandasWithState``."""
-    back = frame - 1
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        settled, tail, open_rows = 0, [], []
-        if state.exists:
-            settled, tail_json, open_json = state.get
-            tail, open_rows = json.loads(tail_json), json.loads(open_json)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        emit_from = len(open_rows)
-        if not state.hasTimedOut:
-            fresh = []
-            for pdf in batches:
-                fresh += [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v)
-                           for v in r] for r in pdf[_ROW].itertuples(index=False)]
-            if fresh:
-                first_new = min(fresh, key=_order)
-                open_rows = sorted(open_rows + fresh, key=_order)
-                emit_from = sum(1 for r in open_rows if _order(r) < _order(first_new))
-        out = []
-        amounts = tail + [r[5] for r in open_rows]
-        for i in range(emit_from, len(open_rows)):
-            r = open_rows[i]
-            window = [a for a in amounts[max(0, len(tail) + i - back):len(tail) + i + 1]
-                      if a is not None]
-            out.append((r[4], r[2], r[3], r[1], key[0], settled + i,
-                        sum(window) / len(window) if window else None))
-        # Fold messages the watermark has passed into the summary.
-        done = 0
-        while done < len(open_rows) and open_rows[done][0] < watermark_us:
-            done += 1
-        if state.hasTimedOut:
-            done = len(open_rows)
-        settled += done
-        tail = (tail + [r[5] for r in open_rows[:done]])[-back:] if back else []
-        open_rows = open_rows[done:]
-        state.update((settled, json.dumps(tail), json.dumps(open_rows)))
-        if open_rows:
-            state.setTimeoutTimestamp(max(r[0] for r in open_rows) // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
-
-    return update
+def continuous_card_history(good: DataFrame) -> DataFrame:
+    """Streaming history of each card within each day, over good messages (update mode)."""
+    micros = epoch_micros("trans_date_trans_time")
+    rows = good.select("topic", "partition", "offset", "idx", F.col("cc_num").alias("user_id"), "amt",
+                       micros.alias("_t"), F.floor(micros / 86_400_000_000).alias("day"),
+                       F.floor(epoch_micros("timestamp") / 1000).alias("_arrived_ms"),
+                       F.timestamp_micros(epoch_micros("timestamp")).alias("_arrived"))
+    return rows.withWatermark("_arrived", f"{IDLE_DAYS} days").groupBy("user_id", "day").applyInPandasWithState(
+        update_day, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
 
-def continuous_card_history(good: DataFrame, delay: str = "3 days", frame: int = 10) -> DataFrame:
-    """Streaming per-card history over good messages (update mode)."""
-    micros = epoch_micros("trans_date_trans_time")
-    rows = good.select(
-        "topic", "partition", "offset", "idx", F.col("cc_num").alias("user_id"), "amt",
-        micros.alias("_t"), F.timestamp_micros(micros).alias("_event_time"))
-    return (rows.withWatermark("_event_time", delay).groupBy("user_id")
-            .applyInPandasWithState(history_updater(frame), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                    "update", GroupStateTimeout.EventTimeTimeout))
+def with_earlier_days(rows: DataFrame) -> DataFrame:
+    """Each message's history over all days: number of messages before it, rolling mean amount."""
+    days = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"), F.max_by("recent", "place").alias("last"))
+    order = Window.partitionBy("user_id").orderBy("day")
+    # Every day has a message, so the days needed are no more than the messages.
+    earlier = days.select(
+        F.col("user_id").alias("_card"), F.col("day").alias("_day"),
+        F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.flatten(F.collect_list("last").over(order.rowsBetween(1 - FRAME, -1))).alias("amounts"))
+    amounts = F.slice(F.reverse(F.concat("amounts", "recent")), 1, FRAME)
+    known = F.filter(amounts, lambda a: a.isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda s, a: s + a)
+    return (rows.join(earlier, F.col("user_id").eqNullSafe(F.col("_card")) & (F.col("day") == F.col("_day")))
+            .select("topic", "partition", "offset", "idx", "user_id",
+                    (F.col("before") + F.col("place")).cast("int").alias("tx_count_user"),
+                    F.when(F.size(known) > 0, total / F.size(known)).alias("amt_mean_user")))

@@ -32,8 +32,9 @@ def _topic(spark, scale, tmp, rows_per_file):
 @pytest.mark.parametrize("rows_per_file", [3000, 700])
 def test_continuous_history_equals_one_window(spark, tmp_path, rows_per_file):
     good = _topic(spark, "sf0.01", tmp_path, rows_per_file)
-    got = _run(spark, card_state.continuous_card_history(good), tmp_path,
-               ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA)
+    got = card_state.with_earlier_days(_run(
+        spark, card_state.continuous_card_history(good), tmp_path,
+        ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA))
     batch = jobs.parse_transaction_messages(spark, data_dir("sf0.01"))
     w = Window.partitionBy("cc_num").orderBy("trans_date_trans_time", "idx", "partition", "offset")
     want = batch.select("topic", "partition", "offset", "idx", F.col("cc_num").alias("user_id"),
@@ -42,6 +43,22 @@ def test_continuous_history_equals_one_window(spark, tmp_path, rows_per_file):
     assert Counter(normalise(got.collect())) == Counter(normalise(want.collect()))
 
 
+def test_late_and_future_messages_keep_their_place(spark, tmp_path):
+    # Made up: the first message is dated months ahead, the last comes a month late.
+    times = ["2026-01-01 00:00:00", "2025-07-02 10:00:00", "2025-07-02 09:00:00", "2025-06-01 00:00:00"]
+    rows = [("t", 0, i, i, "card", float(i), t) for i, t in enumerate(times)]
+    cols = "topic string, partition int, offset long, idx long, cc_num string, amt double, t string"
+    for row in rows:
+        spark.createDataFrame([row], cols).withColumn("trans_date_trans_time", F.col("t").cast("timestamp_ntz")) \
+            .withColumn("timestamp", F.lit("2025-07-03 00:00:00").cast("timestamp_ntz")).drop("t").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    stream = (spark.readStream.schema(spark.read.parquet(f"{tmp_path}/in").schema)
+              .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in"))
+    got = card_state.with_earlier_days(_run(spark, card_state.continuous_card_history(stream), tmp_path,
+                                            ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA)).collect()
+    assert {r.offset: (r.tx_count_user, r.amt_mean_user) for r in got} == {
+        3: (0, 3.0), 2: (1, 2.5), 1: (2, 2.0), 0: (3, 1.5)}
+
+
 def test_dedupe_redelivered_equals_batch(spark, tmp_path):
     good = _topic(spark, "odd", tmp_path, 500)
     got = _run(spark, live.first_deliveries(good), tmp_path, ["trans_num"],
