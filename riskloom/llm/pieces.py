@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -185,7 +186,8 @@ class Pieces:
     def learn(self, texts: list[list[str]]) -> None:
         """Segment the words of some texts that were not met before."""
         if len(self.words) > MOST_KNOWN:
-            self.words.clear()
+            # What came first is what is common.
+            self.words = dict(islice(self.words.items(), MOST_KNOWN // 2))
             self.ways.clear()
         new = set().union(*texts).difference(self.words)
         short = [word for word in new if len(word) <= LONG_WORD]
