@@ -135,6 +135,16 @@ def approx_score_quantile_curve(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.approx_score_quantile_curve(_test_scores(spark, data_dir))
 
 
+def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly quantiles of stored scores and the weekly flag rate."""
+    return metrics.score_drift_by_week(_predictions(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probabilities at face value for the scores of the test split."""
+    return metrics.calibrate_scores(table(spark, data_dir, "model_scores").where("split = 'test'"))
+
+
 def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train against test quality at 0.3, per class."""
     return metrics.compare_splits(_scores(spark, data_dir))

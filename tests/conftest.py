@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["txn_history", "txn_messages", "txn_predictions", "model_scores"]
+TABLES = ["txn_history", "txn_messages", "txn_predictions", "model_scores", "documents"]
 
 
 def data_dir(scale: str) -> str:

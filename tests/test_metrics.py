@@ -8,7 +8,7 @@ from riskloom import jobs
 from riskloom.operators.running import running_totals_desc
 from riskloom.plans import metrics
 from riskloom.expected_sql import sql_for
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck
 
 NAMES = ["confusion_matrix", "confusion_percent", "classification_report", "compare_splits",
          "precision_recall_curve", "choose_threshold_for_recall", "metrics_at_threshold_grid"]
@@ -68,3 +68,29 @@ def test_zero_denominators(spark):
     assert rep["1"].precision == 0 and rep["1"].recall == 0 and rep["1"].support == 0
     pct = {(r.actual, r.predicted): r.percent for r in metrics.confusion_percent(df).collect()}
     assert pct[(1, 0)] is None and pct[(0, 0)] == 100.0
+
+
+def test_calibration_is_monotone_and_keeps_the_total(spark):
+    # Made-up scores with one pair out of order.
+    made = spark.createDataFrame([(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1), (float("nan"), 1)],
+                                 "fraud_probability double, is_fraud int")
+    assert [r.calibrated for r in sorted(metrics.calibrate_scores(made).collect())] == [0.0, 0.5, 0.5, 1.0]
+    assert metrics.calibrate_scores(made.limit(0)).count() == 0
+    rows = sorted(jobs.calibrate_scores(spark, data_dir("sf0.01")).collect())
+    found = [r.calibrated for r in rows]
+    assert found == sorted(found) and 0 <= found[0] and found[-1] <= 1
+    assert abs(sum(r["rows"] * r.calibrated for r in rows) - sum(r.frauds for r in rows)) < 1e-6
+
+
+def test_weekly_score_quantiles(spark):
+    got = jobs.score_drift_by_week(spark, data_dir("sf0.01")).collect()
+    rows = duck("sf0.01").execute("""
+        SELECT date_trunc('week', inserted_at)::DATE AS week, list(fraud_probability), count_if(fraud_prediction = 1)
+        FROM txn_predictions GROUP BY week""").fetchall()
+    assert {r.week_start: (r["rows"], r.flagged) for r in got} == {w: (len(s), f) for w, s, f in rows}
+    scores = {w: s for w, s, _ in rows}
+    for r in got:
+        own = scores[r.week_start]
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert value in own and sum(s < value for s in own) / len(own) <= q + 0.001
+            assert sum(s <= value for s in own) / len(own) >= q - 0.001
