@@ -160,14 +160,15 @@ def _shares(entropy: np.ndarray, scale: float) -> np.ndarray:
 def train(docs: DataFrame, most_docs: int = DOCS_PER_LANGUAGE) -> LanguageModels:
     """Models for the values of ``lang`` in ``docs``, from ``text`` alone.
 
-    Each language learns from at most ``most_docs`` documents, those whose text
-    hashes lowest; their distinct words and counts are gathered.  Every tenth of
-    these documents is kept back to calibrate scores and rejection.
+    Each language learns from about ``most_docs`` different texts, those that hash
+    lowest, or all if there are fewer; their distinct words and counts are gathered.
+    Every tenth of these texts is kept back to calibrate scores and rejection.
     """
     usable = docs.filter("lang is not null and text is not null").select("lang", "text").withColumn(
         "_order", F.xxhash64("text"))
-    cuts = (usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))).collect()
-    # A hash is uniform, so a share of its range holds about that share of the documents.
+    # Copies of one text count once, here and in the sample, so that they cannot crowd out others.
+    cuts = usable.groupBy("lang").agg(F.count_distinct("_order").alias("n")).collect()
+    # A hash is uniform, so a share of its range holds about that share of the different texts.
     chosen = None
     for row in cuts:
         top = -(1 << 63) + min((1 << 64) - 1, int((1 << 64) * min(1.0, most_docs / row.n)))
@@ -175,7 +176,6 @@ def train(docs: DataFrame, most_docs: int = DOCS_PER_LANGUAGE) -> LanguageModels
         chosen = mine if chosen is None else chosen | mine
     if chosen is None:
         return LanguageModels([])
-    # Copies of one text count once, so that they cannot swell the sample.
     sample = usable.filter(chosen).dropDuplicates(["lang", "_order"]).withColumn("held", F.pmod("_order", F.lit(10)) == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

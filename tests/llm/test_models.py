@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import language, quality
 from tests.conftest import data_dir
@@ -65,6 +66,16 @@ def test_languages_of_unseen_documents(models):
     assert all(0 <= r.score <= 1 for r in rows) and sum(r.accepted for r in rows) / len(rows) > 0.9
 
 
+def test_copies_of_one_text_leave_the_others_to_learn_from(models):
+    docs, _ = models
+    different = docs.filter("doc_id % 4 != 0 and lang = 'en'").orderBy("doc_id").limit(200)
+    copies = different.limit(1).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).select(*docs.columns)
+    others = docs.filter("doc_id % 4 != 0 and lang != 'en'")
+    learned = language.train(others.unionByName(different).unionByName(copies), most_docs=300)
+    rows = language.identify(docs.filter("doc_id % 4 = 0 and lang = 'en'"), learned).collect()
+    assert sum(r.lang_pred == "en" for r in rows) / len(rows) > 0.99
+
+
 def test_texts_without_a_known_language(docs_of, models):
     odd = docs_of([None, "", "12 ² !", "Привет мир как дела сегодня", "the " * 50])
     rows = sorted(language.identify(odd, models[1]).collect())
