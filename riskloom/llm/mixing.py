@@ -137,7 +137,10 @@ class Mix:
                                     "begin").drop("_shard", "_order")
 
     def stream(self) -> DataFrame:
-        """Pieces of documents by slot: ``slot``, ``doc_id``, ``first_word`` (from 0), ``n_words``."""
+        """Pieces of documents by slot: ``slot``, ``doc_id``, ``first_word``, ``n_words``, ``copy``.
+
+        ``first_word`` and ``copy``, the number of times that the document was laid out before, count from 0.
+        """
         rounds = F.explode(F.array(*[F.lit(i) for i in range(MOST_REPEATS)]))
         size = self.block_words
         runs = (self.documents.filter("size > 0").withColumn("_round", rounds)
@@ -150,27 +153,33 @@ class Mix:
         schedule = _schedule(self.spark, [-(-w // size) for w in self.words])
         return pieces.join(schedule, ["source_no", "block"]).select(
             "slot", "doc_id", (F.col("_first") - F.col("_from")).alias("first_word"),
-            (F.col("_last") - F.col("_first")).alias("n_words"))
+            (F.col("_last") - F.col("_first")).alias("n_words"), F.col("_round").alias("copy"))
 
 
 def mix_documents(docs: DataFrame, weights: Weights = cycling_weights) -> DataFrame:
-    """The rows of ``docs``, all columns, as often as a mix takes them.
+    """The rows of ``docs``, all columns, as often as a mix takes them and in its order.
 
     Whole documents only: one of which the mix takes a part counts if that is half of
-    it or more.  Documents without words go.
+    it or more.  Documents without words go.  Each copy stands where its first slot is,
+    so every stretch of the rows, and of each file written from them, is mixed.
     """
     mix = Mix(docs, weights)
-    copies = (mix.stream().groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    slots = F.array(*[F.min(F.when(F.col("copy") == i, F.col("slot"))) for i in range(MOST_REPEATS)])
+    copies = (mix.stream().groupBy("doc_id").agg(F.sum("n_words").alias("taken"), slots.alias("_slots"))
               .join(mix.documents.select("doc_id", "size"), "doc_id")
-              .select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+              .select(F.col("doc_id").alias("_id"), "_slots", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
               .filter("_times > 0"))
     return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
+            .withColumn("_slot", F.explode(F.slice("_slots", F.lit(1), F.col("_times"))))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot", "_id").select(*docs.columns))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its source's target and the words that the mix takes from it."""
+    """Every document with its source's target, the words that the mix takes from it and its first slot.
+
+    ``first_slot`` is null for a document that is not taken.
+    """
     mix = Mix(table(spark, data_dir, "documents"))
-    taken = mix.stream().groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = mix.stream().groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return mix.documents.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom.llm import mixing
+from tests.conftest import data_dir
 from tests.llm.conftest import WORD
 
 
@@ -54,3 +55,17 @@ def test_small_tables_and_whole_documents(docs_of):
     mixed = mixing.mix_documents(docs, lambda sizes: [1, 1])
     assert mixed.columns == docs.columns
     assert 23 <= sum(len(r.text.split()) for r in mixed.filter("source = 'x'").collect()) <= 27
+
+
+def test_mixed_documents_come_in_the_order_of_the_mix(docs_of):
+    docs = docs_of(["w " * 1024] * 120, ["a"] * 60 + ["b"] * 60)
+    rows = mixing.mix_documents(docs, lambda sizes: [1, 3]).collect()
+    assert len(rows) == 120
+    assert all(one.doc_id != following.doc_id for one, following in zip(rows, rows[1:]))
+    for at in range(0, 120, 20):
+        assert 3 <= sum(r.source == "a" for r in rows[at:at + 20]) <= 7
+
+
+def test_taken_documents_have_a_slot(spark):
+    rows = mixing.mixed_sources(spark, data_dir("odd")).collect()
+    assert any(r.taken for r in rows) and all((r.first_slot is None) == (r.taken == 0) for r in rows)
