@@ -172,6 +172,32 @@ def read_shard(path: str) -> Iterator[tuple[int, bytes]]:
             at = end
 
 
+def read_documents(path: str, doc_ids: list[int]) -> Iterator[tuple[int, bytes]]:
+    """Like ``read_shard``, but only the documents with the given ids, without reading the others' frames.
+
+    Rows that repeat an id all come; ids that the shard does not hold give nothing.
+    """
+    files, name = FileSystem.from_uri(path)
+    with files.open_input_file(name) as source:
+        size = source.size()
+        count, width, key, mark = struct.unpack(FOOTER, source.read_at(FOOTER_BYTES, size - FOOTER_BYTES))
+        if mark != MARK:
+            raise ValueError(f"not a token shard: {path}")
+        index = np.frombuffer(source.read_at(count * INDEX.itemsize, size - FOOTER_BYTES - count * INDEX.itemsize), INDEX)
+        wanted = np.unique(np.array(doc_ids, np.int64))
+        firsts, lasts = (np.searchsorted(index["doc_id"], wanted, side) for side in ("left", "right"))
+        places = [i for first, last in zip(firsts.tolist(), lasts.tolist()) for i in range(first, last)]
+        if not places:
+            return
+        with files.open_input_stream(f"{os.path.dirname(name)}/{key.hex()}.dictionary") as stored:
+            unpack = zstandard.ZstdDecompressor(dict_data=_dictionary(stored.read()))
+        for i in places:
+            doc_id, end, ids = index[i].tolist()
+            begin = int(index["end"][i - 1]) if i else 0
+            plain = unpack.decompress(source.read_at(end - begin, begin), max_output_size=ids * width)
+            yield doc_id, np.frombuffer(plain, f"<u{width}").astype("<u4").tobytes()
+
+
 def read_tokens(shards: DataFrame) -> DataFrame:
     """Every document of the listed shards: ``doc_id``, ``start``, ``n_tokens``, ``ids``.
 

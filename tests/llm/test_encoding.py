@@ -34,6 +34,20 @@ def test_token_files_hold_whole_text_encodings(docs_of, odd_documents, byte_file
             assert np.frombuffer(row.ids, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_documents_are_found_without_their_neighbours(docs_of, byte_file, tmp_path):
+    docs = docs_of(ODD).coalesce(1)
+    for shard in tokens.write_tokens(docs, f"file://{tmp_path}", byte_file, end_id=2).collect():
+        whole = list(tokens.read_shard(shard.path))
+        for doc_id, ids in whole:
+            assert list(tokens.read_documents(shard.path, [doc_id, -5])) == [(doc_id, ids)]
+        assert list(tokens.read_documents(shard.path, [i for i, _ in reversed(whole)])) == whole
+        assert list(tokens.read_documents(shard.path, [-5])) == list(tokens.read_documents(shard.path, [])) == []
+        # Damaged on purpose for this test: the first document's frame can no longer be read.
+        with open(shard.path.removeprefix("file://"), "r+b") as file:
+            file.write(bytes(4))
+        assert list(tokens.read_documents(shard.path, [i for i, _ in whole[1:]])) == whole[1:]
+
+
 def test_no_documents_no_shards(docs_of, byte_file, tmp_path):
     shards = tokens.write_tokens(docs_of(["a"]).limit(0), f"file://{tmp_path}", byte_file, end_id=2)
     assert tokens.read_tokens(shards).count() == 0
