@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+INVERSE = pow(BASE, -1, 1 << 64)
+BLOCK = 1 << 14
 SLICE_BYTES = 2 << 20
 
 
@@ -30,24 +32,34 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
-    inverse = pow(BASE, -1, 1 << 64)
-    out = []
-    for factor in (BASE, inverse):
-        steps = np.full(n, factor, np.uint64)
-        steps[:1] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+def _powers(factor: int) -> np.ndarray:
+    """The first ``BLOCK`` powers of a factor, modulo 2**64."""
+    steps = np.full(BLOCK, factor, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+def _block_powers(factor: int, blocks: int) -> np.ndarray:
+    """The power of a factor at which each block of ``BLOCK`` positions begins."""
+    steps = np.full(blocks, pow(factor, BLOCK, 1 << 64), np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 def run_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``symbols[start:end]`` for each pair of positions."""
-    size = 1 << max(16, int(len(symbols)).bit_length())
-    powers, inverses = _powers(size)
+    """Hash of ``symbols[start:end]`` for each pair of positions.
+
+    Powers are put together from two short tables, so that a long text needs no more
+    memory for them than a short one.
+    """
+    blocks = len(symbols) // BLOCK + 1
     prefix = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * powers[: len(symbols)], out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    for first, power in zip(range(0, len(symbols), BLOCK), _block_powers(BASE, blocks)):
+        part = symbols[first: first + BLOCK]
+        np.multiply(part, _powers(BASE)[: len(part)] * power, out=prefix[first + 1: first + 1 + len(part)])
+    np.cumsum(prefix, out=prefix)
+    inverse = _powers(INVERSE)[starts % BLOCK] * _block_powers(INVERSE, blocks)[starts // BLOCK]
+    return mix((prefix[ends] - prefix[starts]) * inverse + (ends - starts).astype(np.uint64))
 
 
 def occurs_twice(values: np.ndarray, after_first: bool = False) -> np.ndarray:
@@ -75,9 +87,12 @@ class Texts:
     data: np.ndarray
     bounds: np.ndarray
 
-    def word_spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and for each text the index of its first word (plus the total)."""
-        full = ~_BLANK[self.data]
+    def word_spans(self, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and for each text the index of its first word (plus the total).
+
+        ``blank`` tells for each byte value whether it separates words.
+        """
+        full = ~blank[self.data]
         edge = np.zeros(len(full) + 1, bool)
         edge[self.bounds] = True
         before = np.concatenate(([False], full))
