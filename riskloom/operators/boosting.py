@@ -1,9 +1,9 @@
 """Boosted trees for a yes-or-no label, grown on a bounded sample of rows.
 
-Fitting is one task's work: all nodes of a level share one histogram, so a tree costs
-a few array operations per level instead of a distributed job.  The fitted trees are
-flat node arrays, small enough to ship to every task, where all rows walk down all
-trees together.
+All nodes of a level share one histogram, so a tree costs a few array operations per
+level.  The fitted trees are flat node arrays, small enough to ship to every task, where
+all rows walk down all trees together.  A task may grow a single tree on top of scores
+that others have reached; such trees are put together with :meth:`Trees.and_mean_of`.
 """
 
 from __future__ import annotations
@@ -33,8 +33,32 @@ class Trees:
     right: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def none(cls, base: float) -> Trees:
+        """No trees yet: every row scores ``base``."""
+        return cls.from_lists({f.name: [] for f in fields(cls)} | {"base": [base], "depth": [0]})
+
+    def and_mean_of(self, trees: list[Trees], step: float) -> Trees:
+        """These trees and others, which together count as ``step`` times their mean."""
+        if not trees:
+            return self
+        parts = {f.name: [getattr(self, f.name)] for f in fields(self)}
+        for tree in trees:
+            offset = sum(map(len, parts["feature"]))
+            for name in ("roots", "left", "right"):
+                parts[name].append(getattr(tree, name) + offset)
+            for name in ("feature", "cut", "equal"):
+                parts[name].append(getattr(tree, name))
+            parts["value"].append(tree.value * step / len(trees))
+        joined = {name: np.concatenate(arrays) for name, arrays in parts.items() if name not in ("base", "depth")}
+        return Trees(base=self.base, depth=max(self.depth, *(t.depth for t in trees)), **joined)
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         """Probability of the label for each row of ``x``."""
+        return 1 / (1 + np.exp(-self.scores(x)))
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """Log-odds of the label for each row of ``x``."""
         found = np.empty(len(x))
         for first in range(0, len(x), ROWS_TOGETHER):
             part = x[first: first + ROWS_TOGETHER]
@@ -44,7 +68,7 @@ class Trees:
                 own, cut = part[rows, self.feature[node]], self.cut[node]
                 node = np.where(np.where(self.equal[node], own == cut, own <= cut), self.left[node], self.right[node])
             found[first: first + ROWS_TOGETHER] = self.base + self.value[node].sum(axis=1)
-        return 1 / (1 + np.exp(-found))
+        return found
 
     def to_lists(self) -> dict[str, list[float]]:
         """Plain lists of numbers, for storage."""
@@ -83,14 +107,16 @@ class _Histogram:
 
 def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, categories: list[bool] | None = None,
         signs: list[int] | None = None, trees: int = 60, depth: int = 3, rate: float = 0.2, row_sample: float = 1.0,
-        l1: float = 0.0, l2: float = 1.0, least_weight: float = 1e-3, bins: int = 64, seed: int = 42) -> Trees:
+        l1: float = 0.0, l2: float = 1.0, least_weight: float = 1e-3, bins: int = 64, seed: int = 42,
+        scores: np.ndarray | None = None) -> Trees:
     """Fit trees to rows ``x`` and labels ``y`` (0 or 1).
 
     ``categories`` marks columns of category numbers, which split one category from
     the rest.  With ``signs`` the score never falls (1) or never rises (-1) as a
     column grows: splits that break this are not taken, and the middle of two
     children's values bounds all values below them.  ``l1`` and ``l2`` shrink leaf
-    values; ``least_weight`` is the least sum of second derivatives in a leaf.
+    values; ``least_weight`` is the least sum of second derivatives in a leaf.  With
+    ``scores``, log-odds that the rows have already, the trees only add to those.
     """
     weight = np.ones(len(y)) if weight is None else weight
     table = _Histogram(x, categories or [False] * x.shape[1], bins)
@@ -98,7 +124,7 @@ def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, categori
     random = np.random.default_rng(seed)
     share = ((weight * y).sum() + 0.5) / (weight.sum() + 1)
     base = float(np.log(share / (1 - share)))
-    score = np.full(len(y), base)
+    score = np.full(len(y), base) if scores is None else scores.copy()
     nodes: dict[str, list[np.ndarray]] = {k: [] for k in ("feature", "cut", "equal", "left", "right", "value")}
     roots, made = [], 0
 

@@ -9,6 +9,7 @@ and cross-validation refits the preprocessing inside every fold.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import DEFAULT_THRESHOLD, flag_at_threshold
@@ -49,8 +50,10 @@ class BoostingParams:
     l1: float = 1.0
     l2: float = 10.0
     least_weight: float = 1.0
-    # Rows that one fit learns from; of more, a weighted sample is taken.
+    # Rows that one tree learns from; of more, each tree gets a weighted sample of its own.
     most_rows: int = 500_000
+    # Trees grown at the same time, each by a task of its own.
+    together: int = 8
 
 
 PRODUCTION = BoostingParams()
@@ -121,7 +124,12 @@ class NumericScalerModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadab
 # --- classifier --------------------------------------------------------------
 
 class TreeBooster(Estimator):
-    """Fits boosted trees to scaled numbers and category indexes in a single task.
+    """Fits boosted trees to scaled numbers and category indexes, several tasks at a time.
+
+    In each round, ``together`` tasks grow one tree each, on samples of their own, on top
+    of the scores that all earlier trees give.  Their mean moves the scores as far as the
+    same number of trees would that followed each other.  A round is one job: rows are
+    drawn, scored and sent to their trees, and only fitted trees reach the driver.
 
     A category's splits are those of its one-hot column.  Beyond ``most_rows`` rows
     both classes are sampled by a hash of their content, up to half of the bound each
@@ -132,29 +140,59 @@ class TreeBooster(Estimator):
         super().__init__()
         self.settings = params
 
+    def _share(self, frauds: int, others: int) -> Column:
+        """Share of a row's class that one tree learns from, before row sampling."""
+        half = self.settings.most_rows / 2
+        room = max(half, self.settings.most_rows - min(frauds, others))
+        return F.when(F.col(LABEL) == 1, F.lit(min(1.0, room / max(frauds, 1)))).otherwise(
+            F.lit(min(1.0, room / max(others, 1))))
+
     def _fit(self, dataset: DataFrame) -> "TreeBoosterModel":
+        rows = dataset.select(*[F.col(c).cast("double") for c in (*TREE_INPUTS, LABEL, WEIGHT)]).persist()
+        try:
+            frauds, others, weight, total = rows.agg(
+                F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) != 1),
+                F.sum(F.col(LABEL) * F.col(WEIGHT)), F.sum(WEIGHT)).first()
+            share = ((weight or 0) + 0.5) / ((total or 0) + 1)
+            trees = boosting.Trees.none(math.log(share / (1 - share)))
+            for first in range(0, self.settings.trees, self.settings.together):
+                numbers = range(first, min(first + self.settings.together, self.settings.trees))
+                grown = self._grow(rows.withColumn("share", self._share(frauds, others)), trees, numbers)
+                trees = trees.and_mean_of(grown, 1 - (1 - self.settings.learning_rate) ** len(numbers))
+            return TreeBoosterModel(json.dumps(trees.to_lists()))
+        finally:
+            rows.unpersist()
+
+    def _grow(self, rows: DataFrame, known: boosting.Trees, numbers: range) -> list[boosting.Trees]:
+        """Grow the trees with these numbers on top of the known ones, each in its own task."""
         settings = self.settings
-        rows = dataset.select(*[F.col(c).cast("double") for c in (*TREE_INPUTS, LABEL, WEIGHT)])
-        frauds, total = rows.agg(F.count_if(F.col(LABEL) == 1), F.count(F.lit(1))).first()
-        if total > settings.most_rows:
-            half = settings.most_rows / 2
-            room = max(half, settings.most_rows - min(frauds, total - frauds))
-            share = F.when(F.col(LABEL) == 1, F.lit(min(1.0, room / max(frauds, 1)))).otherwise(
-                F.lit(min(1.0, room / max(total - frauds, 1))))
-            place = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / float(1 << 30)
-            rows = rows.filter(place < share).withColumn(WEIGHT, F.col(WEIGHT) / share)
+        content = [*TREE_INPUTS, LABEL, WEIGHT]
+
+        def drawn(tree: Column) -> Column:
+            place = F.pmod(F.xxhash64(tree, F.lit(settings.seed), *content), F.lit(1 << 30)) / float(1 << 30)
+            return place < F.col("share") * settings.row_sample
+
+        @F.pandas_udf("double")
+        def score(*inputs: pd.Series) -> pd.Series:
+            return pd.Series(known.scores(np.column_stack(inputs)))
 
         def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            data = pd.concat(list(batches) or [pd.DataFrame(columns=[*TREE_INPUTS, LABEL, WEIGHT], dtype=float)])
-            data = data.sort_values(list(data.columns))  # row samples must not depend on arrival
-            trees = boosting.fit(
-                data[TREE_INPUTS].to_numpy(), data[LABEL].to_numpy(), data[WEIGHT].to_numpy(),
-                [c in INDEXED for c in TREE_INPUTS], trees=settings.trees, depth=settings.depth,
-                rate=settings.learning_rate, row_sample=settings.row_sample, l1=settings.l1, l2=settings.l2,
-                least_weight=settings.least_weight, seed=settings.seed)
-            yield pd.DataFrame({"trees": [json.dumps(trees.to_lists())]})
-
-        return TreeBoosterModel(rows.repartition(1).mapInPandas(fit, "trees string").first()[0])
+            parts = [batch for batch in batches if len(batch)]
+            if parts:
+                # A fixed order, so that sums and with them the trees don't depend on arrival.
+                data = pd.concat(parts).sort_values([*content, "tree"])
+                tree = boosting.fit(
+                    data[TREE_INPUTS].to_numpy(), data[LABEL].to_numpy(), data[WEIGHT].to_numpy(),
+                    [c in INDEXED for c in TREE_INPUTS], trees=1, depth=settings.depth, rate=1.0, l1=settings.l1,
+                    l2=settings.l2, least_weight=settings.least_weight, scores=data["score"].to_numpy())
+                yield pd.DataFrame({"tree": data["tree"].iloc[:1], "nodes": [json.dumps(tree.to_lists())]})
+
+        picked = rows.withColumn("tree", F.filter(F.array(*map(F.lit, numbers)), drawn)).where(F.size("tree") > 0)
+        dealt = (picked.withColumn("score", score(*TREE_INPUTS) if len(known.roots) else F.lit(known.base))
+                 .withColumns({WEIGHT: F.col(WEIGHT) / F.col("share"), "tree": F.explode("tree")}).drop("share")
+                 .repartitionById(len(numbers), F.col("tree") - numbers[0]))
+        grown = sorted(dealt.mapInPandas(fit, "tree int, nodes string").collect())
+        return [boosting.Trees.from_lists(json.loads(nodes)) for _, nodes in grown]
 
 
 class TreeBoosterModel(Model, DefaultParamsReadable, DefaultParamsWritable):

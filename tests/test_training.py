@@ -123,6 +123,34 @@ def test_trees_respect_the_sign_of_a_column():
     assert (np.diff(trees.probability(grid)) >= 0).all()
 
 
+def test_several_tasks_grow_the_trees(spark):
+    inputs = jobs._train_inputs(spark, data_dir("sf0.01"))
+    pipeline = training.build_pipeline(training.BoostingParams(trees=8, depth=4, together=4))
+    rows = training.with_class_weight(inputs, 10.0)
+    for stage in pipeline.getStages()[:2]:
+        rows = stage.fit(rows).transform(rows)
+    booster = pipeline.getStages()[2]
+    rows = rows.select(*[F.col(c).cast("double") for c in (*training.TREE_INPUTS, "is_fraud", training.WEIGHT)])
+    group = f"trees-{id(rows)}"
+    spark.sparkContext.setJobGroup(group, "one round of trees")
+    grown = booster._grow(rows.withColumn("share", F.lit(1.0)), boosting.Trees.none(-3.0), range(4))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert len(grown) == 4 and len({str(t.to_lists()) for t in grown}) == 4
+    assert tracker.getStageInfo(max(stages)).numTasks == 4
+
+
+def test_trees_put_together_count_as_their_mean():
+    random = np.random.default_rng(3)
+    x = random.normal(size=(500, 2))
+    parts = [boosting.fit(x, (x[:, k] > 0).astype(float), trees=2, depth=3, seed=k) for k in (0, 1)]
+    both = boosting.Trees.none(0.5).and_mean_of(parts, 0.8)
+    wanted = 0.5 + 0.4 * sum(t.scores(x) - t.base for t in parts)
+    assert np.allclose(both.scores(x), wanted)
+    assert (boosting.Trees.none(0.5).scores(x) == 0.5).all()
+
+
 def test_numeric_inputs_listed_once():
     assert len(NUMERIC_INPUTS) == 10 and len(set(NUMERIC_INPUTS)) == 10
 
