@@ -499,8 +499,8 @@ def stream_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, paths.batch_log, scoring.BATCH_LOG_SCHEMA).drop(sinks.BATCH)
 
 
-def _changelog_run(spark: SparkSession, stream: DataFrame, run: str, name: str):
-    query = (stream.writeStream.outputMode("update")
+def _changelog_run(spark: SparkSession, stream: DataFrame, run: str, name: str, mode: str = "update"):
+    query = (stream.writeStream.outputMode(mode)
              .foreachBatch(sinks.changelog_writer(f"{run}/result"))
              .option("checkpointLocation", f"{run}/checkpoint").queryName(name)
              .trigger(availableNow=True).start())
@@ -512,9 +512,9 @@ def continuous_card_history_stream(spark: SparkSession, data_dir: str) -> DataFr
     """Per-card history kept across micro-batches of the message stream."""
     run = _run_folder(spark, "continuous_card_history_stream", data_dir)
     stream = card_state.continuous_card_history(_good_stream(spark, data_dir, run))
-    result = _changelog_run(spark, stream, run, "continuous_card_history")
-    return card_state.with_earlier_days(sinks.read_latest(
-        spark, result, ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA))
+    with card_state.keyed_state(spark):
+        result = _changelog_run(spark, stream, run, "continuous_card_history", "append")
+    return card_state.settled_history(sinks.read_batches(spark, result, card_state.OUTPUT_SCHEMA))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,89 +1,131 @@
-"""Card history kept across micro-batches, so serving sees what training sees.
-
-The state holds one entry per card and event day: that day's messages in (event time,
-idx, partition, offset) order.  A new message is put in its place, and it and the
-day's messages after it are emitted with their place in the day and the amounts just
-before them; a downstream upsert keeps each message's last version.  A message may
-come as late as it likes, or be dated far ahead: it changes its own day only.  The
-watermark follows the broker's time of arrival, not the event time, and only serves to
-forget days that had no message for long.  Earlier days are added when the result is read.  A busy card's
-history is spread over its days instead of growing in one entry.
+"""Card history kept across micro-batches, so that the scorer sees what training sees.
+
+Each message passes once and carries its card's history as known at that moment: the
+number of messages before it and the mean amount of the last ten.  The state of a card
+is its total, its last ten messages, and how many messages each minute and each day
+had.  Those counters are read and written one by one, so a message costs the same however
+busy its card is; a late one also looks at the minutes and days after it.  A card
+without messages for long gives up its counters but never its total.
+
+No message is dropped, however late.  Those that came before a late one keep the history
+that was known then; :func:`settled_history` gives all stored messages their final one.
 """
 
 from __future__ import annotations
 
-import json
 import sys
+from bisect import bisect_left, insort
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from riskloom.functions import epoch_micros
+from riskloom.operators.card_history import card_history
 
 # The state function runs in executor Python workers; shipping this module by
 # value means executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FRAME = 10  # messages that the rolling mean covers
-IDLE_DAYS = 60
-STATE_SCHEMA = "messages string"
-OUTPUT_SCHEMA = ("topic string, partition int, offset long, idx long, user_id string, "
-                 "day long, place int, recent array<double>")
-_COLUMNS = ["topic", "partition", "offset", "idx", "user_id", "day", "place", "recent"]
-_ROW = ["_t", "idx", "partition", "offset", "topic", "amt"]
-_IDLE_MS = IDLE_DAYS * 86_400_000
-
-
-def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put new messages among those of one card and day, and emit what they change."""
-    if state.hasTimedOut:
-        # Nothing came for a card's day in ``IDLE_DAYS`` days.
-        state.remove()
-        return
-    known = json.loads(state.get[0]) if state.exists else []
-    fresh, arrived = [], state.getCurrentWatermarkMs()
-    for batch in batches:
-        fresh += [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in row]
-                  for row in batch[_ROW].itertuples(index=False)]
-        arrived = max(arrived, int(batch["_arrived_ms"].max()))
-    rows = sorted(known + fresh, key=lambda r: r[:4])
-    first = rows.index(min(fresh, key=lambda r: r[:4]))
-    state.update((json.dumps(rows),))
-    state.setTimeoutTimestamp(arrived + _IDLE_MS)
-    amounts = [r[5] for r in rows]
-    yield pd.DataFrame(
-        [(r[4], r[2], r[3], r[1], *key, i, amounts[max(0, i + 1 - FRAME): i + 1])
-         for i, r in enumerate(rows[first:], first)], columns=_COLUMNS)
+IDLE_MS = 60 * 86_400_000
+MINUTE, DAY = 60_000_000, 86_400_000_000
+ORDER = ["event_micros", "idx", "partition", "offset"]
+OUTPUT_SCHEMA = ("topic string, partition int, offset long, idx long, user_id string, event_micros long, amt double, "
+                 "known_count long, known_mean double")
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Timers go off with the next data.  Otherwise a stream that is to end at the last message never would.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+class CardState(StatefulProcessor):
+    """The state of one card, and what it tells about each new message."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.card = handle.getValueState("card", "total long, timer long")
+        self.recent = handle.getValueState("recent", "times array<long>, idxs array<long>, partitions array<long>, "
+                                                     "offsets array<long>, amounts array<double>")
+        # Messages by the number of their minute, and by that of their day.
+        self.minutes = handle.getMapState("minutes", "number long", "messages long")
+        self.days = handle.getMapState("days", "number long", "messages long")
+
+    def _later(self, time: int, newest: int) -> int:
+        """Messages in minutes after that of ``time``, up to the newest message."""
+        day = time // DAY
+        minutes = range(time // MINUTE + 1, min(newest // MINUTE, (day + 1) * DAY // MINUTE - 1) + 1)
+        return sum(counters.getValue((n,))[0] for counters, numbers in
+                   ((self.minutes, minutes), (self.days, range(day + 1, newest // DAY + 1)))
+                   for n in numbers if counters.containsKey((n,)))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        total, timer = self.card.get() if self.card.exists() else (0, None)
+        last = list(zip(*self.recent.get())) if self.recent.exists() else []
+        for row in sorted(rows, key=lambda r: tuple(r[c] for c in ORDER)):
+            own = (*[row[c] for c in ORDER], row["amt"])
+            time = own[0]
+            place = bisect_left(last, own[:4], key=lambda m: m[:4])
+            later = max(len(last) - place, self._later(time, last[-1][0]) if last and time < last[-1][0] else 0)
+            known = [m[4] for m in (*last[max(0, place + 1 - FRAME): place], own) if m[4] is not None]
+            yield Row(topic=row["topic"], partition=row["partition"], offset=row["offset"], idx=row["idx"], user_id=key[0],
+                      event_micros=time, amt=row["amt"], known_count=total - later,
+                      known_mean=sum(known) / len(known) if known else None)
+            insort(last, own, key=lambda m: m[:4])
+            last = last[-FRAME:]
+            total += 1
+            for counters, number in ((self.minutes, (time // MINUTE,)), (self.days, (time // DAY,))):
+                before = counters.getValue(number)[0] if counters.containsKey(number) else 0
+                counters.updateValue(number, (before + 1,))
+        if timer is not None:
+            self.handle.deleteTimer(timer)
+        timer = timerValues.getCurrentProcessingTimeInMs() + IDLE_MS
+        self.handle.registerTimer(timer)
+        self.card.update((total, timer))
+        self.recent.update(tuple(map(list, zip(*last))))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        """Nothing came for long: only messages that are later still would need the counters."""
+        self.minutes.clear()
+        self.days.clear()
+        self.card.update((self.card.get()[0], None))
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in a store that can read single entries."""
+    before = {key: spark.conf.get(key) for key in _STATE_CONF}
+    try:
+        for key, value in _STATE_CONF.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def continuous_card_history(good: DataFrame) -> DataFrame:
-    """Streaming history of each card within each day, over good messages (update mode)."""
-    micros = epoch_micros("trans_date_trans_time")
-    rows = good.select("topic", "partition", "offset", "idx", F.col("cc_num").alias("user_id"), "amt",
-                       micros.alias("_t"), F.floor(micros / 86_400_000_000).alias("day"),
-                       F.floor(epoch_micros("timestamp") / 1000).alias("_arrived_ms"),
-                       F.timestamp_micros(epoch_micros("timestamp")).alias("_arrived"))
-    return rows.withWatermark("_arrived", f"{IDLE_DAYS} days").groupBy("user_id", "day").applyInPandasWithState(
-        update_day, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def with_earlier_days(rows: DataFrame) -> DataFrame:
-    """Each message's history over all days: number of messages before it, rolling mean amount."""
-    days = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"), F.max_by("recent", "place").alias("last"))
-    order = Window.partitionBy("user_id").orderBy("day")
-    # Every day has a message, so the days needed are no more than the messages.
-    earlier = days.select(
-        F.col("user_id").alias("_card"), F.col("day").alias("_day"),
-        F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.flatten(F.collect_list("last").over(order.rowsBetween(1 - FRAME, -1))).alias("amounts"))
-    amounts = F.slice(F.reverse(F.concat("amounts", "recent")), 1, FRAME)
-    known = F.filter(amounts, lambda a: a.isNotNull())
-    total = F.aggregate(known, F.lit(0.0), lambda s, a: s + a)
-    return (rows.join(earlier, F.col("user_id").eqNullSafe(F.col("_card")) & (F.col("day") == F.col("_day")))
-            .select("topic", "partition", "offset", "idx", "user_id",
-                    (F.col("before") + F.col("place")).cast("int").alias("tx_count_user"),
-                    F.when(F.size(known) > 0, total / F.size(known)).alias("amt_mean_user")))
+    """Each good message of a stream once, with its card's history as known by then (append mode).
+
+    Start the stream within :func:`keyed_state`.
+    """
+    rows = good.select("topic", "partition", "offset", "idx", F.col("cc_num").alias("user_id"),
+                       F.when(~F.isnan("amt"), F.col("amt")).alias("amt"),
+                       epoch_micros("trans_date_trans_time").alias("event_micros"))
+    return rows.groupBy("user_id").transformWithState(CardState(), OUTPUT_SCHEMA, "append", "processingTime")
+
+
+def settled_history(rows: DataFrame, **options) -> DataFrame:
+    """The final history of all messages that :func:`continuous_card_history` has given."""
+    timed = rows.withColumn("event_time", F.timestamp_micros("event_micros").cast("timestamp_ntz"))
+    return (card_history(timed, [], "user_id", ("event_time", *ORDER[1:]), frame=FRAME, **options)
+            .select("topic", "partition", "offset", "idx", "user_id", "tx_count_user", "amt_mean_user"))

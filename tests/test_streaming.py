@@ -29,34 +29,49 @@ def _topic(spark, scale, tmp, rows_per_file):
     return messages.good_messages(stream_sources.read_file_topic(spark, f"{tmp}/topic"))
 
 
-@pytest.mark.parametrize("rows_per_file", [3000, 700])
-def test_continuous_history_equals_one_window(spark, tmp_path, rows_per_file):
-    good = _topic(spark, "sf0.01", tmp_path, rows_per_file)
-    got = card_state.with_earlier_days(_run(
-        spark, card_state.continuous_card_history(good), tmp_path,
-        ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA))
+def _card_history(spark, stream, tmp):
+    with card_state.keyed_state(spark):
+        query = (card_state.continuous_card_history(stream).writeStream.outputMode("append")
+                 .foreachBatch(sinks.changelog_writer(f"{tmp}/out")).option("checkpointLocation", f"{tmp}/cp")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    return sinks.read_batches(spark, f"{tmp}/out", card_state.OUTPUT_SCHEMA)
+
+
+def test_continuous_history_equals_one_window(spark, tmp_path):
+    rows = _card_history(spark, _topic(spark, "sf0.01", tmp_path, 700), tmp_path).persist()
+    got = card_state.settled_history(rows, max_chunk_rows=200)
     batch = jobs.parse_transaction_messages(spark, data_dir("sf0.01"))
     w = Window.partitionBy("cc_num").orderBy("trans_date_trans_time", "idx", "partition", "offset")
     want = batch.select("topic", "partition", "offset", "idx", F.col("cc_num").alias("user_id"),
                         (F.row_number().over(w) - 1).cast("int").alias("tx_count_user"),
                         F.avg("amt").over(w.rowsBetween(-9, 0)).alias("amt_mean_user"))
     assert Counter(normalise(got.collect())) == Counter(normalise(want.collect()))
-
-
-def test_late_and_future_messages_keep_their_place(spark, tmp_path):
-    # Made up: the first message is dated months ahead, the last comes a month late.
-    times = ["2026-01-01 00:00:00", "2025-07-02 10:00:00", "2025-07-02 09:00:00", "2025-06-01 00:00:00"]
-    rows = [("t", 0, i, i, "card", float(i), t) for i, t in enumerate(times)]
-    cols = "topic string, partition int, offset long, idx long, cc_num string, amt double, t string"
-    for row in rows:
-        spark.createDataFrame([row], cols).withColumn("trans_date_trans_time", F.col("t").cast("timestamp_ntz")) \
-            .withColumn("timestamp", F.lit("2025-07-03 00:00:00").cast("timestamp_ntz")).drop("t").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    # Nearly all messages come in order, so what was known at once was already right.
+    same = got.join(rows, ["topic", "partition", "offset"]).agg(
+        F.avg((F.col("known_count") == F.col("tx_count_user")).cast("int"))).first()[0]
+    assert same > 0.8
+
+
+def test_no_message_is_too_late(spark, tmp_path):
+    # Made up: the first message is dated months ahead and arrives by a clock that runs ahead too; the
+    # last but one is 90 days late, and the last one comes after more than 60 days of silence.
+    times = [("2026-01-01 00:00:00", "2026-01-01 00:00:00"), ("2025-07-02 10:00:00", "2025-07-02 10:00:00"),
+             ("2025-07-02 09:00:00", "2025-07-02 10:00:01"), ("2025-04-03 00:00:00", "2025-07-02 10:00:02"),
+             ("2025-09-02 00:00:00", "2025-09-02 00:00:00")]
+    cols = "topic string, partition int, offset long, idx long, cc_num string, amt double, t string, arrived string"
+    for i, row in enumerate(times):
+        (spark.createDataFrame([("t", 0, i, i, "card", float(i), *row)], cols)
+         .withColumns({"trans_date_trans_time": F.col("t").cast("timestamp_ntz"),
+                       "timestamp": F.col("arrived").cast("timestamp_ntz")}).drop("t", "arrived")
+         .coalesce(1).write.mode("append").parquet(f"{tmp_path}/in"))
     stream = (spark.readStream.schema(spark.read.parquet(f"{tmp_path}/in").schema)
               .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in"))
-    got = card_state.with_earlier_days(_run(spark, card_state.continuous_card_history(stream), tmp_path,
-                                            ["topic", "partition", "offset"], card_state.OUTPUT_SCHEMA)).collect()
-    assert {r.offset: (r.tx_count_user, r.amt_mean_user) for r in got} == {
-        3: (0, 3.0), 2: (1, 2.5), 1: (2, 2.0), 0: (3, 1.5)}
+    rows = _card_history(spark, stream, tmp_path)
+    assert {r.offset: (r.known_count, r.known_mean) for r in rows.collect()} == {
+        0: (0, 0.0), 1: (0, 1.0), 2: (0, 2.0), 3: (0, 3.0), 4: (3, 2.5)}
+    assert {r.offset: (r.tx_count_user, r.amt_mean_user) for r in card_state.settled_history(rows).collect()} == {
+        3: (0, 3.0), 2: (1, 2.5), 1: (2, 2.0), 4: (3, 2.5), 0: (4, 2.0)}
 
 
 def test_dedupe_redelivered_equals_batch(spark, tmp_path):
