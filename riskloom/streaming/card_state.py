@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import MapState
 
 from riskloom.functions import epoch_micros
 from riskloom.operators.card_history import card_history
@@ -31,7 +32,7 @@ from riskloom.operators.card_history import card_history
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FRAME = 10  # messages that the rolling mean covers
-IDLE_MS = 60 * 86_400_000
+IDLE_MS = 61 * 86_400_000
 MINUTE, DAY = 60_000_000, 86_400_000_000
 ORDER = ["event_micros", "idx", "partition", "offset"]
 OUTPUT_SCHEMA = ("topic string, partition int, offset long, idx long, user_id string, event_micros long, amt double, "
@@ -44,34 +45,58 @@ _STATE_CONF = {
 }
 
 
+class Counters:
+    """Message counts by number, each read from the state once and written once per micro-batch."""
+
+    def __init__(self, state: MapState):
+        self.state, self.counts, self.changed = state, {}, set()
+
+    def __getitem__(self, number: int) -> int:
+        if number not in self.counts:
+            found = self.state.getValue((number,))
+            self.counts[number] = found[0] if found else 0
+        return self.counts[number]
+
+    def add(self, number: int) -> None:
+        self.counts[number] = self[number] + 1
+        self.changed.add(number)
+
+    def store(self) -> None:
+        for number in self.changed:
+            self.state.updateValue((number,), (self.counts[number],))
+
+
+def _later(minutes: Counters, days: Counters, time: int, newest: int) -> int:
+    """Messages in minutes after that of ``time``, up to the newest message."""
+    if time >= newest:
+        return 0
+    day = time // DAY
+    end = min(newest // MINUTE, (day + 1) * DAY // MINUTE - 1)
+    return (sum(minutes[n] for n in range(time // MINUTE + 1, end + 1))
+            + sum(days[n] for n in range(day + 1, newest // DAY + 1)))
+
+
 class CardState(StatefulProcessor):
     """The state of one card, and what it tells about each new message."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.card = handle.getValueState("card", "total long, timer long")
-        self.recent = handle.getValueState("recent", "times array<long>, idxs array<long>, partitions array<long>, "
-                                                     "offsets array<long>, amounts array<double>")
+        # Its total, when it counts as idle, and its last messages by column.
+        self.card = handle.getValueState("card", "total long, timer long, times array<long>, idxs array<long>, "
+                                                 "partitions array<long>, offsets array<long>, amounts array<double>")
         # Messages by the number of their minute, and by that of their day.
         self.minutes = handle.getMapState("minutes", "number long", "messages long")
         self.days = handle.getMapState("days", "number long", "messages long")
 
-    def _later(self, time: int, newest: int) -> int:
-        """Messages in minutes after that of ``time``, up to the newest message."""
-        day = time // DAY
-        minutes = range(time // MINUTE + 1, min(newest // MINUTE, (day + 1) * DAY // MINUTE - 1) + 1)
-        return sum(counters.getValue((n,))[0] for counters, numbers in
-                   ((self.minutes, minutes), (self.days, range(day + 1, newest // DAY + 1)))
-                   for n in numbers if counters.containsKey((n,)))
-
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        total, timer = self.card.get() if self.card.exists() else (0, None)
-        last = list(zip(*self.recent.get())) if self.recent.exists() else []
+        total, timer, *columns = self.card.get() or (0, None)
+        last = list(zip(*columns))
+        minutes, days = Counters(self.minutes), Counters(self.days)
         for row in sorted(rows, key=lambda r: tuple(r[c] for c in ORDER)):
             own = (*[row[c] for c in ORDER], row["amt"])
             time = own[0]
             place = bisect_left(last, own[:4], key=lambda m: m[:4])
-            later = max(len(last) - place, self._later(time, last[-1][0]) if last and time < last[-1][0] else 0)
+            later = max(len(last) - place, _later(minutes, days, time, last[-1][0]) if last else 0)
             known = [m[4] for m in (*last[max(0, place + 1 - FRAME): place], own) if m[4] is not None]
             yield Row(topic=row["topic"], partition=row["partition"], offset=row["offset"], idx=row["idx"], user_id=key[0],
                       event_micros=time, amt=row["amt"], known_count=total - later,
@@ -79,21 +104,24 @@ class CardState(StatefulProcessor):
             insort(last, own, key=lambda m: m[:4])
             last = last[-FRAME:]
             total += 1
-            for counters, number in ((self.minutes, (time // MINUTE,)), (self.days, (time // DAY,))):
-                before = counters.getValue(number)[0] if counters.containsKey(number) else 0
-                counters.updateValue(number, (before + 1,))
-        if timer is not None:
-            self.handle.deleteTimer(timer)
-        timer = timerValues.getCurrentProcessingTimeInMs() + IDLE_MS
-        self.handle.registerTimer(timer)
-        self.card.update((total, timer))
-        self.recent.update(tuple(map(list, zip(*last))))
+            minutes.add(time // MINUTE)
+            days.add(time // DAY)
+        minutes.store()
+        days.store()
+        idle = timerValues.getCurrentProcessingTimeInMs() + IDLE_MS
+        if timer is None or idle > timer + DAY // 1000:  # a timer may be up to a day early
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(idle)
+            timer = idle
+        self.card.update((total, timer, *map(list, zip(*last))))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         """Nothing came for long: only messages that are later still would need the counters."""
         self.minutes.clear()
         self.days.clear()
-        self.card.update((self.card.get()[0], None))
+        total, _, *columns = self.card.get()
+        self.card.update((total, None, *columns))
         return iter(())
 
     def close(self) -> None:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from riskloom import jobs
@@ -74,6 +75,42 @@ def test_no_message_is_too_late(spark, tmp_path):
         3: (0, 3.0), 2: (1, 2.5), 1: (2, 2.0), 4: (3, 2.5), 0: (4, 2.0)}
 
 
+class _Entries(dict):
+    """A map or value state in memory."""
+
+    def get(self, key=0):
+        return dict.get(self, key)
+
+    getValue = get
+
+    def update(self, value):
+        self[0] = value
+
+    updateValue = dict.__setitem__
+
+
+def test_an_idle_card_keeps_its_total():
+    # Made up: one card's messages, then its timer, then another message.
+    timers, states = set(), {}
+    handle = SimpleNamespace(getValueState=lambda name, *_: states.setdefault(name, _Entries()),
+                             getMapState=lambda name, *_: states.setdefault(name, _Entries()),
+                             registerTimer=timers.add, deleteTimer=timers.remove)
+    card = card_state.CardState()
+    card.init(handle)
+
+    def send(times, now):
+        rows = [Row(topic="t", partition=0, offset=t, idx=t, event_micros=t, amt=None if t == 2 else float(t)) for t in times]
+        clock = SimpleNamespace(getCurrentProcessingTimeInMs=lambda: now)
+        return [(r.known_count, r.known_mean) for r in card.handleInputRows(("c",), iter(rows), clock)]
+
+    assert send([3, 1, 2], 0) == [(0, 1.0), (1, 1.0), (2, 2.0)]
+    assert timers == {card_state.IDLE_MS}
+    list(card.handleExpiredTimer(("c",), None, None))
+    assert not states["minutes"] and not states["days"]
+    assert send([10 * card_state.DAY], card_state.IDLE_MS + 1)[0][0] == 3
+    assert send([0], card_state.IDLE_MS + 2) == [(0, 0.0)]
+
+
 def test_dedupe_redelivered_equals_batch(spark, tmp_path):
     good = _topic(spark, "odd", tmp_path, 500)
     got = _run(spark, live.first_deliveries(good), tmp_path, ["trans_num"],
