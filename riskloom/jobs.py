@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.folds import stratified_folds as _folds
-from riskloom.plans import dashboard, features, metrics, training
+from riskloom.plans import dashboard, features, investigation, metrics, training
 from riskloom.schema import LABEL
 from riskloom.session import exists, output_path, table, work_path
 from riskloom.sources import history, messages, predictions
@@ -234,6 +234,11 @@ def fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fraud_bursts(_history(spark, data_dir))
 
 
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants where unusually many cards had shopped before their first fraud."""
+    return investigation.common_purchase_points(_history(spark, data_dir))
+
+
 def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds and non-frauds per split."""
     return features.class_balance_by_split(_history(spark, data_dir))
@@ -401,6 +406,15 @@ def grid_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         "point", "mean_recall", "is_best")
 
 
+# Month starts at which a model could have been trained anew.
+BACKTEST_CUTS = ["2025-03-01 00:00:00", "2025-04-01 00:00:00", "2025-05-01 00:00:00"]
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model trained at each month start does in every later month."""
+    return training.backtest(history.load_labelled_history(_raw_history(spark, data_dir)), BACKTEST_CUTS)
+
+
 def _saved_model(spark: SparkSession, data_dir: str):
     """The saved model; if none was saved yet, one is fitted and saved first.
 
@@ -461,12 +475,11 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def _score_topic(spark: SparkSession, data_dir: str, run: str) -> scoring.ScoringPaths:
+def _score_topic(spark: SparkSession, data_dir: str, run: str, source: DataFrame) -> scoring.ScoringPaths:
     path = model_path(spark, data_dir)
     _saved_model(spark, data_dir)
     paths = scoring.ScoringPaths(predictions=f"{run}/predictions", quarantine=f"{run}/quarantine",
                                  batch_log=f"{run}/batch_log", checkpoint=f"{run}/checkpoint")
-    source = _replayed_topic(spark, data_dir, run)
     table_name = f"fraud_predictions_{run.rsplit('-', 1)[-1]}"
     _run_to_end(scoring.start_scoring(spark, source, path, paths, available_now=True,
                                       table_name=table_name))
@@ -488,14 +501,40 @@ def score_live_topic(spark: SparkSession, servers: str, topic: str, model: str,
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic through the live scorer; the resulting predictions table."""
     run = _run_folder(spark, "score_transaction_stream", data_dir)
-    paths = _score_topic(spark, data_dir, run)
+    paths = _score_topic(spark, data_dir, run, _replayed_topic(spark, data_dir, run))
     return scoring.read_scored(spark, paths.predictions)
 
 
+def replay_test_split_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the labelled test rows through the live scorer, and set its flags beside labels and offline scores.
+
+    Recall and precision of both are logged and stored in the run's folder.
+    """
+    run = _run_folder(spark, "replay_test_split_live", data_dir)
+    inputs = training.score(_inputs(spark, data_dir).where("split = 'test'"), _saved_model(spark, data_dir))
+    offline = inputs.dropDuplicates(["idx"]).select(
+        "idx", LABEL, F.col("fraud_probability").alias("offline_probability"),
+        F.col("fraud_prediction").alias("offline_prediction"))
+    test = _history(spark, data_dir).where("split = 'test'").select("idx").distinct()
+    raw = _raw_history(spark, data_dir).join(test, "idx", "left_semi").dropDuplicates(["idx"])
+    stream_sources.stage_file_topic(messages.as_delivered(raw, TOPIC), f"{run}/topic")
+    paths = _score_topic(spark, data_dir, run, stream_sources.read_file_topic(spark, f"{run}/topic"))
+    live_scores = scoring.read_scored(spark, paths.predictions).select(
+        "idx", F.col("fraud_probability").alias("live_probability"), F.col("fraud_prediction").alias("live_prediction"))
+    work_path(spark)  # the checkpoint folder
+    both = offline.join(live_scores, "idx", "left").select(
+        "idx", LABEL, "live_probability", "live_prediction", "offline_probability", "offline_prediction").checkpoint()
+    quality = metrics.flag_quality(both, {"live": "live_prediction", "offline": "offline_prediction"})
+    quality.write.mode("overwrite").parquet(f"{run}/quality")
+    for row in quality.collect():
+        LOG.info("%s: recall %s, precision %s", row["scores"], row["recall"], row["precision"])
+    return both
+
+
 def stream_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows taken, scored and quarantined per micro-batch of the scoring stream."""
     run = _run_folder(spark, "stream_batch_row_counts", data_dir)
-    paths = _score_topic(spark, data_dir, run)
+    paths = _score_topic(spark, data_dir, run, _replayed_topic(spark, data_dir, run))
     return sinks.read_batches(spark, paths.batch_log, scoring.BATCH_LOG_SCHEMA).drop(sinks.BATCH)
 
 

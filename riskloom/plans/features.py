@@ -89,10 +89,11 @@ def with_model_inputs(df: DataFrame, scope: list[str] | None = None,
                              max_chunk_rows, rows_bound)
 
 
-def build_model_inputs(df: DataFrame, max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS) -> DataFrame:
-    """The fourteen model inputs and the label per row, history per split."""
+def build_model_inputs(df: DataFrame, max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS,
+                       keep: list[str] | None = None) -> DataFrame:
+    """The fourteen model inputs and the label per row, history per split, and the columns ``keep``."""
     return with_model_inputs(df, ["split"], max_chunk_rows).select(
-        "idx", "split", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS, LABEL)
+        "idx", "split", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS, LABEL, *(keep or []))
 
 
 def training_serving_skew(df: DataFrame, max_chunk_rows: int = DEFAULT_MAX_CHUNK_ROWS) -> DataFrame:

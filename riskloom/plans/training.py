@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,17 @@ from pyspark.sql import functions as F
 from riskloom.functions import DEFAULT_THRESHOLD, flag_at_threshold
 from riskloom.operators import boosting
 from riskloom.operators.folds import stratified_folds
+from riskloom.plans import features
 from riskloom.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
+from riskloom.session import work_root
+from riskloom.sources.history import with_split
 
 WEIGHT = "class_weight"
 SCALED = [f"z_{c}" for c in NUMERIC_INPUTS]
 INDEXED = [f"{c}_index" for c in CATEGORICAL_INPUTS]
 TREE_INPUTS = SCALED + INDEXED
 PROBABILITY = "model_probability"
+TS = "trans_date_trans_time"
 
 
 @dataclass(frozen=True)
@@ -289,6 +294,40 @@ def fit_model(train: DataFrame, params: BoostingParams = PRODUCTION) -> Pipeline
     return build_pipeline(params).fit(_training_rows(train, params.positive_weight))
 
 
+def backtest(history: DataFrame, cuts: list[str], params: BoostingParams = PRODUCTION) -> DataFrame:
+    """Fit on all rows before each cut and test on every later month.
+
+    ``history`` holds valid, typed rows.  Each cut divides the splits anew, so card
+    history, scaling and vocabulary never look across it.  A cut whose training rows
+    lack frauds or others gives no rows.  The fits run side by side.
+    """
+    def one(cut: str) -> DataFrame | None:
+        inputs = features.build_model_inputs(with_split(history, cut), keep=[TS]).persist()
+        try:
+            train = inputs.where("split = 'train'")
+            if len(train.where(F.col(LABEL).isin(0, 1)).select(LABEL).distinct().collect()) < 2:
+                return None
+            scored = score(inputs.where("split = 'test'"), fit_model(train, params))
+            fraud, flagged = F.col(LABEL) == 1, F.col("fraud_prediction") == 1
+            months = (scored.groupBy(F.trunc(F.col(TS).cast("date"), "month").alias("test_month"))
+                      .agg(F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("frauds"),
+                           F.count_if(flagged).alias("flagged"), F.count_if(fraud & flagged).alias("true_positives")))
+            return months.select(F.lit(cut).cast("timestamp_ntz").cast("date").alias("train_before"), "*").checkpoint()
+        finally:
+            inputs.unpersist()
+
+    work_root(history.sparkSession)
+    with ThreadPoolExecutor(max_workers=len(cuts)) as pool:
+        found = [months for months in pool.map(one, cuts) if months is not None]
+    counts = reduce(DataFrame.unionByName, found) if found else history.sparkSession.createDataFrame(
+        [], "train_before date, test_month date, rows long, frauds long, flagged long, true_positives long")
+
+    def share(whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.col("true_positives") / F.col(whole)).otherwise(0.0)
+
+    return counts.withColumns({"precision": share("flagged"), "recall": share("frauds")})
+
+
 def score(df: DataFrame, model: PipelineModel, threshold: float = DEFAULT_THRESHOLD,
           keep: list[str] | None = None) -> DataFrame:
     """Add ``fraud_probability`` and ``fraud_prediction`` (probability >= threshold)."""

@@ -20,10 +20,14 @@ TRAIN_CUTOFF = "2025-05-01 00:00:00"
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read history CSV files with a header, standard quoting and the fixed schema."""
+    """Read history CSV files with a header, standard quoting and the fixed schema.
+
+    Quoted fields may hold line breaks, so a file can't be split and is one task's work:
+    keep a large history in many files.
+    """
     return (spark.read.schema(HISTORY_SCHEMA)
             .option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", False).option("mode", "PERMISSIVE")
+            .option("multiLine", True).option("mode", "PERMISSIVE")
             .csv(path))
 
 

@@ -62,6 +62,17 @@ def test_merge_keeps_batch_and_is_idempotent(spark, tmp_path):
     assert sorted((r.trans_num, r.v) for r in predictions.read_table(spark, path).collect()) == once
 
 
+def test_history_csv_keeps_line_breaks(spark, tmp_path):
+    from riskloom.schema import HISTORY_SCHEMA
+    from riskloom.sources import history
+    # Made up: a merchant written over two lines, with a comma and a quote.
+    row = tuple('Two\nlines, "Ltd"' if f.name == "merchant" else {"string": "x"}.get(f.dataType.simpleString(), 1)
+                if f.dataType.simpleString() != "double" else 1.5 for f in HISTORY_SCHEMA)
+    given = spark.createDataFrame([row, row], HISTORY_SCHEMA)
+    given.write.option("header", True).option("quote", '"').option("escape", '"').csv(str(tmp_path / "h"))
+    assert [tuple(r) for r in history.read_history_csv(spark, str(tmp_path / "h")).collect()] == [row, row]
+
+
 def test_history_csv_round_trip(spark, tmp_path):
     from riskloom.sources import history
     raw = jobs._raw_history(spark, data_dir("odd"))

@@ -178,3 +178,19 @@ def test_two_point_grid_picks_the_best(spark):
     assert result.mean_recall[result.best] == max(result.mean_recall)
     assert result.best == min(i for i, r in enumerate(result.mean_recall)
                               if r == max(result.mean_recall))
+
+
+def test_backtest_learns_only_from_earlier_months(spark):
+    from riskloom.sources import history
+    rows = history.load_labelled_history(jobs._raw_history(spark, data_dir("sf0.01")))
+    cuts = ["2025-01-01 00:00:00", "2025-04-01 00:00:00", "2025-06-01 00:00:00"]
+    found = training.backtest(rows, cuts, training.BoostingParams(trees=4, depth=3)).collect()
+    # Nothing comes before the first cut, so it has no model.
+    assert {(str(r.train_before), str(r.test_month)) for r in found} == {
+        ("2025-04-01", "2025-04-01"), ("2025-04-01", "2025-05-01"), ("2025-04-01", "2025-06-01"), ("2025-06-01", "2025-06-01")}
+    months = {str(r.m): (r.n, r.f) for r in rows.groupBy(F.trunc(F.col("trans_date_trans_time").cast("date"), "month").alias("m"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("is_fraud") == 1).alias("f")).collect()}
+    for r in found:
+        assert (r.rows, r.frauds) == months[str(r.test_month)]
+        assert r.precision == (r.true_positives / r.flagged if r.flagged else 0)
+        assert r.recall == (r.true_positives / r.frauds if r.frauds else 0)
