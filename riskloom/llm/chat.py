@@ -49,7 +49,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     ``formatted``, the readable form.
     """
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_path)
+        own = encoder(tokenizer_path, plain=True)
         first = own.tokenizer.get_vocab_size()
         for batch in batches:
             rows = []
@@ -84,7 +84,7 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     the loss mask, and ``formatted`` as it came.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_path)
+        own = encoder(tokenizer_path, plain=True)
         first = own.tokenizer.get_vocab_size()
 
         def texts(ids: np.ndarray, cuts: np.ndarray) -> list[str]:

@@ -50,12 +50,17 @@ _CHUNK = re.compile(r"'(?:[sdmt]|re|ve|ll)| ?[^\W_]+| ?(?:[^\s\w]|[_\x1c-\x1f])+
 
 
 class Encoder(dict):
-    """Encodes texts with a byte-level tokenizer, remembering the ids of each chunk."""
+    """Encodes texts with a byte-level tokenizer, remembering the ids of each chunk.
 
-    def __init__(self, path: str):
+    The tokenizer's own special tokens count as such where a text holds them, or as
+    plain text if ``plain``.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.pack = struct.Struct("<H" if self.kind.itemsize == 2 else "<I").pack
 
@@ -65,7 +70,9 @@ class Encoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text, without special tokens, as bytes of type ``kind``."""
+        """The ids of a whole text, without special tokens around it, as bytes of type ``kind``."""
+        if any(mark in text for mark in self.special):
+            return b"".join(map(self.pack, self.tokenizer.encode(text, add_special_tokens=False).ids))
         if len(self) > MOST_KNOWN:
             # What came first is what is common.
             for chunk in list(islice(self, MOST_KNOWN // 2, None)):
@@ -73,15 +80,15 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """One encoder per Python process, so that tasks share what it remembers."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, plain) not in _encoders:
+        _encoders[path, plain] = Encoder(path, plain)
+    return _encoders[path, plain]
 
 
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
@@ -219,7 +226,7 @@ def read_tokens(shards: DataFrame) -> DataFrame:
     # One row per shard, so the table is small enough for one ordered window.
     before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     placed = shards.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.repartition(max(1, shards.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _batch(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:

@@ -23,7 +23,6 @@ def byte_file(tokenizer_dir):
 
 def test_token_files_hold_whole_text_encodings(docs_of, odd_documents, byte_file, tmp_path):
     whole = Tokenizer.from_file(byte_file)
-    whole.encode_special_tokens = True
     for name, docs in (("made", docs_of(ODD)), ("odd", odd_documents)):
         shards = tokens.write_tokens(docs, f"file://{tmp_path}/{name}", byte_file, end_id=2)
         rows = sorted(tokens.read_tokens(shards).collect())
