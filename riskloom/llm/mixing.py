@@ -11,48 +11,61 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.running import bucketize
 from riskloom.session import table, work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
 MOST_REPEATS = 3
-MOST_SOURCES = 100_000
 SHARD_ROWS = 10_000
+FEW_SOURCES = 100_000  # a table of so many is small enough to broadcast
 
-Weights = Callable[[list[int]], list[float]]
+#: A source's weight from its number (from 0, in code point order) and its size in words.
+Weights = Callable[[Column, Column], Column]
 
 
-def cycling_weights(sizes: list[int]) -> list[float]:
+def cycling_weights(number: Column, size: Column) -> Column:
     """Weights 1, 2, 3, 1, 2, 3 and so on."""
-    return [1.0 + i % 3 for i in range(len(sizes))]
+    return 1.0 + number % 3
 
 
-def tempered_weights(sizes: list[int], power: float = 0.7) -> list[float]:
+def tempered_weights(number: Column, size: Column, power: float = 0.7) -> Column:
     """Weights that grow more slowly than the sources, so that small ones gain."""
-    return [max(size, 1) ** power for size in sizes]
+    return F.greatest(size, F.lit(1)) ** power
 
 
-def source_targets(sizes: list[int], weights: list[float], most_repeats: int = MOST_REPEATS) -> list[float]:
-    """Words to take from each source: all sizes together, shared by weight.
+def numbered_sources(sizes: DataFrame) -> DataFrame:
+    """``source``, ``source_size`` and ``source_no``: the sources in code point order, null last."""
+    ordered = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+               .orderBy(F.col("source").asc_nulls_last()).withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    parts = ordered.groupBy(F.shiftright("_place", 33).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))  # a row per partition
+    number = F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    return (ordered.join(F.broadcast(offsets), F.shiftright("_place", 33) == F.col("_part"))
+            .select("source", "source_size", number.alias("source_no")))
+
+
+def with_targets(sources: DataFrame, weights: Weights, most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """Add ``target``, the words to take from each source: all sizes together, shared by weight.
 
     No target exceeds ``most_repeats`` times its source's size; what lies above is
-    shared again among the other sources until none is above.
+    shared again among the other sources until none is above.  Each time, one aggregate
+    finds how many words a weight of 1 stands for.
     """
-    targets = [0.0] * len(sizes)
-    left, free = float(sum(sizes)), list(range(len(sizes)))
-    while free:
-        total = sum(weights[i] for i in free)
-        share = {i: left * weights[i] / total for i in free}
-        full = [i for i in free if share[i] > most_repeats * sizes[i]]
-        for i in full or free:
-            targets[i] = float(most_repeats * sizes[i]) if full else share[i]
-        left -= sum(targets[i] for i in full)
-        free = [i for i in free if i not in set(full)] if full else []
-    return targets
+    sources = sources.withColumn("_weight", weights(F.col("source_no"), F.col("source_size")).cast("double"))
+    most = most_repeats * F.col("source_size")
+    level, seen = 0.0, None
+    while level != seen:
+        seen = level
+        full = most < level * F.col("_weight")
+        whole, held, free = sources.agg(F.sum("source_size"), F.sum(F.when(full, most)),
+                                        F.sum(F.when(~full, F.col("_weight")))).first()
+        # Sources that are full stay so: the others' share only grows.
+        level = max(level, ((whole or 0) - (held or 0)) / free if free else level)
+    return sources.withColumn("target", F.least(most.cast("double"), level * F.col("_weight"))).drop("_weight")
 
 
 def _with_rank(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
@@ -62,7 +75,7 @@ def _with_rank(rows: DataFrame, keys: list[str], order: list[str], value: str, n
     shards are summed first, so no task sorts a whole key.
     """
     shard = order[0]
-    totals = rows.groupBy(*keys, shard).agg(F.sum(value).alias("_total"))
+    totals = rows.groupBy(*keys, shard).agg(F.sum(value).alias("_total"))  # a row for each shard of a key
     before = Window.partitionBy(*keys).orderBy(shard).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, shard, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*keys, shard).orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
@@ -71,34 +84,39 @@ def _with_rank(rows: DataFrame, keys: list[str], order: list[str], value: str, n
             .withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside"))
 
 
-def _schedule(spark: SparkSession, slots: list[int]) -> DataFrame:
+def _runs(rows: DataFrame, first: Column, count: Column, name: str) -> DataFrame:
+    """Repeat each row for ``count`` numbers from ``first`` on, without making long arrays."""
+    begin, end = F.col("_begin"), F.col("_end")
+    return (rows.withColumns({"_begin": first, "_end": first + count}).filter("_begin < _end")
+            .withColumn("_begin", F.explode(F.sequence(begin, end - 1, F.lit(SHARD_ROWS).cast("long"))))
+            .withColumn(name, F.explode(F.sequence(begin, F.least(begin + SHARD_ROWS, end) - 1))).drop("_begin", "_end"))
+
+
+def _schedule(sources: DataFrame) -> DataFrame:
     """``slot``, ``source_no``, ``block``: which block of which source fills each slot.
 
-    Slot n is dealt by the fractional part of n times the golden ratio (in whole
-    numbers, modulo 2**32) against the cumulative shares of ``slots``.  Such points
-    miss a source's exact number by a few slots: surplus slots are left out, and
-    missing blocks come at the end.
+    ``sources`` has ``source_no`` and ``slots``, the number of its blocks.  Laid end to
+    end, these fill places from 0 to the total.  Slot n is dealt the place at the
+    fractional part of n times the golden ratio (in whole numbers, modulo 2**32).  Such
+    points miss a source's exact number by a few slots: surplus slots are left out,
+    and missing blocks come at the end.
     """
-    used = [(no, n) for no, n in enumerate(slots) if n]
-    total, ends, reached = sum(slots), [], 0
-    for _, n in used[:-1]:
-        reached += n
-        ends.append(reached / total)
-    numbers = F.array(*[F.lit(no) for no, _ in used]) if used else F.array(F.lit(0))
+    spark = sources.sparkSession
+    total, count = sources.agg(F.coalesce(F.sum("slots"), F.lit(0)), F.count(F.lit(1))).first()
+    ends = _with_rank(sources.withColumn("_shard", F.floor(F.col("source_no") / SHARD_ROWS)), [], ["_shard", "source_no"],
+                      "slots", "_first")
+    places = _runs(ends.select("source_no", "_first", "slots"), F.col("_first"), F.col("slots"), "_place")
+    point = (F.col("id") % (1 << 31)) * 2654435769 % (1 << 32) / float(1 << 32)
     points = spark.range(total).select(
         F.col("id").alias("slot"), F.expr(f"id div {SHARD_ROWS}").alias("_shard"), F.lit(1).alias("_one"),
-        ((F.col("id") % (1 << 31)) * 2654435769 % (1 << 32) / float(1 << 32)).alias("_point"))
-    dealt = bucketize(points, "_point", "_index", ends).withColumn(
-        "source_no", F.element_at(numbers, F.col("_index").cast("int") + 1))
+        F.floor(point * total).alias("_place"))
+    dealt = points.join(places.select("_place", "source_no"), "_place").drop("_place").checkpoint()
     ranked = _with_rank(dealt, ["source_no"], ["_shard", "slot"], "_one", "block")
-    counts = dict(dealt.groupBy("source_no").count().collect())
-    wanted = spark.createDataFrame([(no, n, counts.get(no, 0)) for no, n in used] or [(0, 0, 0)],
-                                   "source_no int, _wanted long, _dealt long")
-    late = (wanted.filter("_dealt < _wanted")
-            .select("source_no", F.explode(F.sequence("_dealt", F.col("_wanted") - 1)).alias("block"))
-            .select((total + F.col("block") * len(slots) + F.col("source_no")).alias("slot"),
-                    "source_no", "block"))
-    return (ranked.join(F.broadcast(wanted), "source_no").filter("block < _wanted")
+    wanted = sources.select("source_no", "slots").join(
+        dealt.groupBy("source_no").agg(F.count(F.lit(1)).alias("_dealt")), "source_no", "left").fillna(0, ["_dealt"])
+    late = (_runs(wanted, F.col("_dealt"), F.col("slots") - F.col("_dealt"), "block")
+            .select((total + F.col("block") * count + F.col("source_no")).alias("slot"), "source_no", "block"))
+    return (ranked.join(wanted, "source_no").filter("block < slots")
             .select("slot", "source_no", "block").unionByName(late))
 
 
@@ -107,29 +125,24 @@ class Mix:
 
     ``docs`` needs ``doc_id`` (unique), ``source`` and ``text``; other columns are
     ignored.  A document's size is its number of words; null and blank texts have
-    none and are never taken.  Sources are taken in code point order, a null source
-    last, and ``weights`` gives a weight for each from the list of their sizes.  There may be at most 100,000
-    sources: their sizes are gathered to set the targets, and more raise an error.
+    none and are never taken.  Sources are numbered in code point order, a null source
+    last, and ``weights`` gives a weight for each from its number and size.
     """
 
     def __init__(self, docs: DataFrame, weights: Weights = cycling_weights,
                  block_words: int = BLOCK_WORDS):
-        spark = docs.sparkSession
-        work_root(spark)
+        work_root(docs.sparkSession)
         sizes = docs.select("doc_id", "source", F.coalesce(
             F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
-        rows = (sizes.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("docs"))
-                .orderBy(F.col("source").asc_nulls_last()).limit(MOST_SOURCES + 1).collect())
-        if len(rows) > MOST_SOURCES:
-            raise ValueError(f"more than {MOST_SOURCES} sources")
-        targets = source_targets([r.n for r in rows], weights([r.n for r in rows]))
-        self.words = [min(round(t), MOST_REPEATS * r.n) for t, r in zip(targets, rows)]
-        self.block_words, self.spark = block_words, spark
-        sources = spark.createDataFrame(
-            [(r.source, no, r.n, t, w) for no, (r, t, w) in enumerate(zip(rows, targets, self.words))],
-            "_source string, source_no int, source_size long, target double, _words long")
-        shards = sum(r.docs for r in rows) // SHARD_ROWS + 1
-        placed = (sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        words = F.least(F.round("target").cast("long"), MOST_REPEATS * F.col("source_size"))
+        self.sources = (with_targets(numbered_sources(sizes), weights).withColumn("_words", words)
+                        .withColumn("slots", F.ceil(F.col("_words") / block_words)).checkpoint())
+        self.block_words = block_words
+        shards = sizes.count() // SHARD_ROWS + 1
+        sources = self.sources.withColumnRenamed("source", "_source").drop("slots")
+        if sources.count() <= FEW_SOURCES:
+            sources = F.broadcast(sources)
+        placed = (sizes.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                   .withColumn("_order", F.xxhash64("doc_id", F.lit("mix")))
                   .withColumn("_shard", F.pmod("_order", F.lit(shards))))
         #: One row per document; ``begin``: words of its source before it in shuffled order.
@@ -150,8 +163,7 @@ class Mix:
         pieces = (runs.withColumn("block", F.explode(F.expr(f"sequence(_from div {size}, (_to - 1) div {size})")))
                   .withColumn("_first", F.greatest("_from", F.col("block") * size))
                   .withColumn("_last", F.least("_to", (F.col("block") + 1) * size)))
-        schedule = _schedule(self.spark, [-(-w // size) for w in self.words])
-        return pieces.join(schedule, ["source_no", "block"]).select(
+        return pieces.join(_schedule(self.sources), ["source_no", "block"]).select(
             "slot", "doc_id", (F.col("_first") - F.col("_from")).alias("first_word"),
             (F.col("_last") - F.col("_first")).alias("n_words"), F.col("_round").alias("copy"))
 
@@ -169,9 +181,10 @@ def mix_documents(docs: DataFrame, weights: Weights = cycling_weights) -> DataFr
               .join(mix.documents.select("doc_id", "size"), "doc_id")
               .select(F.col("doc_id").alias("_id"), "_slots", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
               .filter("_times > 0"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
+    # Packed away, the columns of ``docs`` may have any names.
+    return (docs.select(F.struct("*").alias("_row")).join(copies, F.col("_row.doc_id") == F.col("_id"))
             .withColumn("_slot", F.explode(F.slice("_slots", F.lit(1), F.col("_times"))))
-            .repartitionByRange("_slot").sortWithinPartitions("_slot", "_id").select(*docs.columns))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot", "_id").select("_row.*"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
