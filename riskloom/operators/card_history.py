@@ -5,9 +5,11 @@ split or micro-batch) come before it, and the mean amount over it and up to
 ``frame - 1`` rows just before it.  A plain window partitioned by card puts a
 card's whole history into one task, and one pooled card can hold a tenth or a
 third of all rows.  Cards with more than ``max_chunk_rows`` rows are therefore
-cut into consecutive event-time chunks that are windowed in parallel:
+cut into consecutive chunks of about equal size that are windowed in parallel.  The cuts
+come from a quantile sketch of the card's event times, and where very many rows share
+one time, from one of the next order column as well.
 
-* each chunk's count is offset by the sizes of the chunks before it, and
+* Each chunk's count is offset by the sizes of the chunks before it, and
 * each chunk is given a *halo*: copies of the ``frame - 1`` rows that precede
   it, so its first rows' means see the right neighbours.
 
@@ -23,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions import epoch_seconds
+from riskloom.functions import epoch_micros
 
 # Rows of one card that one window task handles at most before it is chunked.
 DEFAULT_MAX_CHUNK_ROWS = 4_000_000
@@ -51,7 +53,7 @@ def card_history(df: DataFrame, scope: list[str], card: str = "cc_num",
     amt = F.col(amount)
     base = df.withColumns({
         "_amt": F.when(F.isnan(amt), F.lit(None).cast("double")).otherwise(amt.cast("double")),
-        "_t": epoch_seconds(order[0]),
+        "_t": epoch_micros(order[0]),
     })
     if rows_bound is not None and rows_bound <= max_chunk_rows:
         w = Window.partitionBy(*keys).orderBy(*order)
@@ -60,8 +62,7 @@ def card_history(df: DataFrame, scope: list[str], card: str = "cc_num",
             mean_col: F.avg("_amt").over(w.rowsBetween(-(frame - 1), 0)),
         }).drop("_amt", "_t"))
     stats = (base.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_tmin"),
-                  F.max("_t").alias("_tmax"))
+             .agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > F.lit(max_chunk_rows)))
     # At most rows / max_chunk_rows cards qualify, so this list stays small.
     heavy = stats.collect()
@@ -74,22 +75,51 @@ def card_history(df: DataFrame, scope: list[str], card: str = "cc_num",
     return _chunked_history(base, heavy, keys, order, frame, max_chunk_rows, count_col, mean_col)
 
 
+def _join_small(rows: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the other columns of ``small``, a row per heavy card or so, where all keys are the same or null."""
+    named = small.withColumnsRenamed({k: f"_h_{k}" for k in keys})
+    return rows.join(F.broadcast(named), _same(rows, named, keys, "_h_"), "left").drop(*[f"_h_{k}" for k in keys])
+
+
+def _with_chunks(base: DataFrame, heavy, keys: list[str], order: tuple[str, ...], max_chunk_rows: int) -> DataFrame:
+    """Add ``_heavy``, and ``_chunk``: the number of a row's chunk along its card."""
+    key_types = {f.name: f.dataType.simpleString() for f in base.schema.fields if f.name in keys}
+    counts = {i: -(-r["_n"] // max_chunk_rows) for i, r in enumerate(heavy)}
+    most = max(counts.values())
+    cards = base.sparkSession.createDataFrame(
+        [(*[r[k] for k in keys], most // counts[i]) for i, r in enumerate(heavy)],
+        ", ".join([f"`{k}` {key_types[k]}" for k in keys] + ["_step long"]))
+    grid = [i / most for i in range(1, most)] or [0.5]
+
+    def cuts(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
+        found = rows.groupBy(*by).agg(F.percentile_approx(value, grid, 10 * most).alias("_cuts"), F.first("_step").alias("_step"))
+        # A card that needs fewer chunks than the heaviest takes only some of the cuts.
+        return found.select(*by, F.filter("_cuts", lambda c, i: (i + 1) % F.col("_step") == 0).alias("_cuts"))
+
+    def passed(value: str):
+        return F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(value))), F.lit(0))
+
+    marked = _join_small(base, cards, keys)
+    rows = marked.where(F.col("_step").isNotNull())
+    by_time = cuts(rows, "_t", keys)
+    out = (_join_small(marked, by_time, keys)
+           .withColumns({"_chunk": F.when(F.col("_step").isNotNull(), passed("_t")).otherwise(0).cast("long"),
+                         "_heavy": F.col("_step").isNotNull()}).drop("_cuts"))
+    if len(order) > 1:
+        # Times that two or more cuts fall on hold more than a chunk.
+        crowded = (by_time.select(*keys, F.explode("_cuts").alias("_t")).groupBy(*keys, "_t")
+                   .agg(F.count(F.lit(1)).alias("_times")).where("_times > 1").drop("_times"))
+        crowded = crowded.withColumn("_crowded", F.lit(True))
+        tied = _join_small(rows, crowded, [*keys, "_t"]).where("_crowded")
+        out = (_join_small(out, cuts(tied, order[1], [*keys, "_t"]), [*keys, "_t"])
+               .withColumn("_chunk", F.col("_chunk") * (most + 1) + F.when(F.col("_heavy"), passed(order[1])).otherwise(0))
+               .drop("_cuts"))
+    return out.drop("_step")
+
+
 def _chunked_history(base: DataFrame, heavy, keys, order, frame, max_chunk_rows,
                      count_col, mean_col) -> DataFrame:
-    spark = base.sparkSession
-    key_types = {f.name: f.dataType.simpleString() for f in base.schema.fields if f.name in keys}
-    rows = [(*[r[k] for k in keys], -(-r["_n"] // max_chunk_rows), r["_tmin"], r["_tmax"])
-            for r in heavy]
-    ddl = ", ".join([f"`_h_{k}` {key_types[k]}" for k in keys]
-                    + ["_nchunks long", "_tmin long", "_tmax long"])
-    hv = spark.createDataFrame(rows, ddl)
-    chunk = F.least(F.floor((F.col("_t") - F.col("_tmin")) * F.col("_nchunks")
-                            / (F.col("_tmax") - F.col("_tmin") + 1)), F.col("_nchunks") - 1)
-    chunked = (base.join(F.broadcast(hv), _same(base, hv, keys, "_h_"), "left")
-               .withColumn("_chunk", F.when(F.col("_nchunks").isNull() | F.col("_t").isNull(),
-                                            F.lit(0)).otherwise(chunk).cast("long"))
-               .withColumn("_heavy", F.col("_nchunks").isNotNull())
-               .drop(*[f"_h_{k}" for k in keys], "_nchunks", "_tmin", "_tmax"))
+    chunked = _with_chunks(base, heavy, keys, order, max_chunk_rows)
     ckeys = [*keys, "_chunk"]
     heavy_rows = chunked.where("_heavy")
 

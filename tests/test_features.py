@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import jobs
 from riskloom.functions import haversine_km, safe_log1p
-from riskloom.operators.card_history import card_history
+from riskloom.operators.card_history import _with_chunks, card_history
 from riskloom.plans import features
 from riskloom.expected_sql import sql_for
 from riskloom.sources import history
@@ -50,6 +50,21 @@ def _one_card(spark, amts, times=None, idxs=None):
                      F.lit("c1").alias("cc_num"), "amt", F.lit("train").alias("split"))
 
 
+def test_a_burst_within_one_second_is_split(spark):
+    # Made up: one card with 900 rows in the same second, and a few before and after.
+    times = ["2025-01-01 00:00:00"] * 20 + ["2025-01-02 00:00:00"] * 900 + ["2025-03-01 00:00:00"] * 20
+    df = spark.createDataFrame([("train", "c", t, i, float(i)) for i, t in enumerate(times)],
+                               "split string, cc_num string, t string, idx long, amt double").withColumn(
+        "trans_date_trans_time", F.col("t").cast("timestamp_ntz")).drop("t")
+    heavy = df.groupBy("split", "cc_num").agg(F.count("*").alias("_n")).collect()
+    rows = df.withColumn("_t", F.unix_micros(F.col("trans_date_trans_time").cast("timestamp")))
+    sizes = _with_chunks(rows, heavy, ["split", "cc_num"], ("trans_date_trans_time", "idx"), 100).groupBy("_chunk").count()
+    assert max(r["count"] for r in sizes.collect()) <= 200
+    out = card_history(df, ["split"], max_chunk_rows=100).collect()
+    assert sorted((r.idx, r.tx_count_user) for r in out) == [(i, i) for i in range(940)]
+    assert {r.idx: r.amt_mean_user for r in out}[500] == sum(range(491, 501)) / 10
+
+
 @pytest.mark.parametrize("chunk", [4_000_000, 1, 2, 3])
 def test_rolling_mean_and_count(spark, chunk):
     df = _one_card(spark, [float(i) for i in range(1, 13)])
