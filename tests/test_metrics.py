@@ -94,3 +94,9 @@ def test_weekly_score_quantiles(spark):
         for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert value in own and sum(s < value for s in own) / len(own) <= q + 0.001
             assert sum(s <= value for s in own) / len(own) >= q - 0.001
+
+
+def test_quality_of_several_flags(spark):
+    rows = spark.createDataFrame([(1, 1, 0), (1, None, 1), (0, 1, 0), (0, 0, 0)], "is_fraud int, a int, b int")
+    found = {r.scores: (r.recall, r.precision) for r in metrics.flag_quality(rows, {"a": "a", "b": "b"}).collect()}
+    assert found == {"a": (0.5, 0.5), "b": (0.5, 1.0)}
