@@ -13,7 +13,9 @@ A bucket may hold thousands of versions of one text of which many fall just shor
 a link.  Comparing all of them would take the square of their number.  But two of
 them either share a shingle that few documents have, which an index of such shingles
 finds, or they share only common ones, and then their counts of common shingles tell
-whether they can be similar enough.
+whether they can be similar enough.  Only shingles that more than one group has by
+then count: what all versions of one text share says nothing about another text, so
+two large families of versions are told apart without comparing their members.
 """
 
 from __future__ import annotations
@@ -104,17 +106,20 @@ def _index_keys(sets: DataFrame) -> DataFrame:
         keys, "key long, doc long, n_shingles long, n_met long, n_common long")
 
 
-def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """``shingle``, ``doc`` and ``root`` for every shingle that only a few documents have."""
+def _shingle_rows(sets: DataFrame, columns: list[str], rare_only: bool = False) -> DataFrame:
+    """A row with ``shingle``, ``rare`` (few documents have it) and the given integer columns for each shingle."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, root, own, rare in zip(*(batch[c] for c in ("doc", "root", "shingles", "rare"))):
+            for own, rare, *values in zip(*(batch[c] for c in ("shingles", "rare", *columns))):
                 own = np.frombuffer(own.as_buffer(), np.int64)
-                own = own[np.unpackbits(np.frombuffer(rare.as_buffer(), np.uint8), count=len(own)).astype(bool)]
-                yield pa.RecordBatch.from_pydict({"shingle": own, "doc": np.repeat(doc.as_py(), len(own)),
-                                                  "root": np.repeat(root.as_py(), len(own))})
+                rare = np.unpackbits(np.frombuffer(rare.as_buffer(), np.uint8), count=len(own)).astype(bool)
+                if rare_only:
+                    own, rare = own[rare], rare[rare]
+                yield pa.RecordBatch.from_pydict({"shingle": own, "rare": rare} | {
+                    c: np.repeat(v.as_py(), len(own)) for c, v in zip(columns, values)})
 
-    return sets.select("doc", "root", "shingles", "rare").mapInArrow(explode, "shingle long, doc long, root long")
+    return sets.select("shingles", "rare", *columns).mapInArrow(
+        explode, ", ".join(["shingle long", "rare boolean", *[f"{c} long" for c in columns]]))
 
 
 def _may_link(a: str, b: str, shared: str, percent: int) -> Column:
@@ -150,6 +155,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return attach(close, "shingles", "set").mapInArrow(compare, "a long, b long")
 
 
+def _pairs_across(keys: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a bucket, lie in different groups so far and may still link."""
+    placed = (keys.select("key", "doc", "n_shingles").join(roots, F.col("doc") == F.col("node"), "left")
+              .withColumn("root", F.coalesce("root", "doc")).drop("node"))
+    mixed = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                       F.count(F.lit(1)).alias("n")).filter("low < high").select("key", "n"))
+    placed = placed.join(mixed, "key").checkpoint()
+    rows = _shingle_rows(sets.join(placed.select("doc", "root").distinct(), "doc"), ["doc", "root"])
+    foreign = (rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .filter("low < high").select("shingle"))
+    # A document shares with other groups no more than these shingles.
+    shared = rows.join(foreign, "shingle").groupBy("doc").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.count_if(~F.col("rare")).alias("n_shared_common"))
+    placed = placed.join(shared, "doc").filter(100 * F.col("n_shared") >= percent * F.col("n_shingles")).checkpoint()
+    may_link = (F.col("x.root") < F.col("y.root")) & _may_link("x", "y", "n_shared", percent)
+    both = [F.col("x.doc").alias("a"), F.col("y.doc").alias("b")]
+    # All such pairs of a small bucket; of a crowded one those that common shingles may link.
+    near = placed.alias("x").join(placed.alias("y"), "key").filter(
+        may_link & ((F.col("x.n") <= FEW) | _may_link("x", "y", "n_shared_common", percent))).select(*both)
+    crowded = placed.filter(F.col("n") > FEW).select("doc", "root", "n_shared").distinct()
+    rare = _shingle_rows(sets.join(crowded, "doc"), ["doc", "root", "n_shingles", "n_shared"], rare_only=True)
+    sharing = rare.alias("x").join(rare.alias("y"), "shingle").filter(may_link).select(*both)
+    return near.unionByName(sharing).distinct()
+
+
 def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links of at least ``percent`` % shared shingles.
 
@@ -180,21 +210,7 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
              .select(F.col("k.doc").alias("a"), F.col("c.doc").alias("b")).distinct())
     links = _confirmed(pairs, sets, percent).checkpoint()
     roots = component_roots(links)
-    placed = (keys.join(roots, F.col("doc") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "doc")).drop("node"))
-    mixed = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                       F.count(F.lit(1)).alias("n")).filter("low < high").select("key", "n"))
-    placed = placed.join(mixed, "key").checkpoint()
-    apart = F.col("x.root") < F.col("y.root")
-    both = [F.col("x.doc").alias("a"), F.col("y.doc").alias("b")]
-    # All pairs of a small bucket; of a crowded one those that common shingles may link.
-    near = (placed.alias("x").join(placed.alias("y"), "key")
-            .filter(apart & _may_link("x", "y", "n_met", percent)
-                    & ((F.col("x.n") <= FEW) | _may_link("x", "y", "n_common", percent))).select(*both))
-    crowded = placed.filter(F.col("n") > FEW).select("doc", "root").distinct()
-    rare = _rare_shingles(sets.join(crowded, "doc"))
-    sharing = rare.alias("x").join(rare.alias("y"), "shingle").filter(apart).select(*both)
-    more = _confirmed(near.unionByName(sharing).distinct(), sets, percent)
+    more = _confirmed(_pairs_across(keys, roots, sets, percent), sets, percent)
     roots = component_roots(links.unionByName(more))
     members = (sets.select("digest", "doc").join(roots, F.col("doc") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "doc").alias("root")))

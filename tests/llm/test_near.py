@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from riskloom.llm import near
 from riskloom.llm.components import component_roots
 from riskloom.llm.near import FEW, drop_near_copies, near_groups
 from tests.llm.conftest import WORD
@@ -67,6 +68,29 @@ def test_a_crowd_of_versions(docs_of):
     assert {r.doc_id for r in kept.collect()} == {i for i, w in want.items() if w[2]}
 
 
+def test_two_families_are_not_compared_pair_by_pair(docs_of, monkeypatch):
+    # Made up: two revisions of one text, each in many versions; no version links to one of the other revision.
+    choose = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    revised = [f"r{i}" if i % 60 < 6 else w for i, w in enumerate(base)]
+    texts = []
+    for i in range(4 * FEW):
+        own = list(base if i % 2 else revised)
+        own[choose.randrange(300)] = f"v{i}"
+        texts.append(" ".join(own))
+    counted = []
+
+    def across(*args):
+        pairs = pairs_across(*args).checkpoint()
+        counted.append(pairs.count())
+        return pairs
+
+    pairs_across = near._pairs_across
+    monkeypatch.setattr(near, "_pairs_across", across)
+    assert result(docs_of(texts), 80) == expected(list(enumerate(texts)), 80)
+    assert counted[0] < len(texts)
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3), (130, 129)]
     found = {r.node: r.root for r in component_roots(spark.createDataFrame(links, "a long, b long")).collect()}

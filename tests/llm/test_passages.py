@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from riskloom.llm import repeats
 from riskloom.llm.passages import remove_repeated_passages
 from tests.llm.conftest import WORD
 
@@ -31,5 +32,13 @@ def test_matches_brute_force(spark, odd_documents, docs_of, width):
             assert sum(s["last"] - s["first"] + 1 for s in r.removed) == r.n_removed
 
 
+def test_counts_merged_in_several_steps(odd_documents, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "RANGE_VALUES", 500)
+    monkeypatch.setattr(repeats, "FAN_BITS", 2)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(odd_documents, 5).collect()}
+    assert got == expected([(r.doc_id, r.text) for r in odd_documents.collect()], 5)
+
+
 def test_empty_table(docs_of):
     assert remove_repeated_passages(docs_of(["a"]).limit(0)).count() == 0
