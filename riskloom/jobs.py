@@ -538,13 +538,19 @@ def stream_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, paths.batch_log, scoring.BATCH_LOG_SCHEMA).drop(sinks.BATCH)
 
 
-def _changelog_run(spark: SparkSession, stream: DataFrame, run: str, name: str, mode: str = "update"):
-    query = (stream.writeStream.outputMode(mode)
-             .foreachBatch(sinks.changelog_writer(f"{run}/result"))
+def _store_stream(stream: DataFrame, run: str, name: str, mode: str, write) -> None:
+    """Run a stream over all its input, handing each micro-batch to ``write``."""
+    query = (stream.writeStream.outputMode(mode).foreachBatch(write)
              .option("checkpointLocation", f"{run}/checkpoint").queryName(name)
              .trigger(availableNow=True).start())
     _run_to_end(query)
-    return f"{run}/result"
+
+
+def _latest_rows(stream: DataFrame, run: str, name: str, keys: list[str], schema: str) -> DataFrame:
+    """The last version of each key of a streaming aggregate."""
+    result = f"{run}/result"
+    _store_stream(stream, run, name, "update", sinks.changelog_writer(result, keys))
+    return sinks.read_latest(stream.sparkSession, result, keys, schema)
 
 
 def continuous_card_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -552,28 +558,26 @@ def continuous_card_history_stream(spark: SparkSession, data_dir: str) -> DataFr
     run = _run_folder(spark, "continuous_card_history_stream", data_dir)
     stream = card_state.continuous_card_history(_good_stream(spark, data_dir, run))
     with card_state.keyed_state(spark):
-        result = _changelog_run(spark, stream, run, "continuous_card_history", "append")
-    return card_state.settled_history(sinks.read_batches(spark, result, card_state.OUTPUT_SCHEMA))
+        _store_stream(stream, run, "continuous_card_history", "append", sinks.batch_writer(f"{run}/result"))
+    return card_state.settled_history(sinks.read_batches(spark, f"{run}/result", card_state.OUTPUT_SCHEMA))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery and copy count per transaction id, kept as stream state."""
     run = _run_folder(spark, "dedupe_redelivered_messages", data_dir)
     stream = live.first_deliveries(_good_stream(spark, data_dir, run))
-    result = _changelog_run(spark, stream, run, "dedupe_redelivered")
-    return sinks.read_latest(spark, result, ["trans_num"],
-                             "trans_num string, topic string, partition int, offset long, "
-                             "copies long")
+    return _latest_rows(stream, run, "dedupe_redelivered", ["trans_num"],
+                        "trans_num string, topic string, partition int, offset long, "
+                        "copies long")
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good messages per event-time hour, with a watermark that drops very late rows."""
     run = _run_folder(spark, "event_time_window_counts", data_dir)
     stream = live.event_time_window_counts(_good_stream(spark, data_dir, run))
-    result = _changelog_run(spark, stream, run, "event_time_window_counts")
-    return sinks.read_latest(spark, result, ["window_start"],
-                             "window_start timestamp_ntz, window_end timestamp_ntz, "
-                             "messages long")
+    return _latest_rows(stream, run, "event_time_window_counts", ["window_start"],
+                        "window_start timestamp_ntz, window_end timestamp_ntz, "
+                        "messages long")
 
 
 def _prediction_stream(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
@@ -586,26 +590,23 @@ def _prediction_stream(spark: SparkSession, data_dir: str, run: str) -> DataFram
 def live_transactions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per 30-second insert bucket, kept up to date as the table grows."""
     run = _run_folder(spark, "live_transactions_over_time", data_dir)
-    result = _changelog_run(spark, live.transactions_over_time(_prediction_stream(spark, data_dir, run)),
-                            run, "live_transactions_over_time")
-    return sinks.read_latest(spark, result, ["t"], "t long, count long")
+    stream = live.transactions_over_time(_prediction_stream(spark, data_dir, run))
+    return _latest_rows(stream, run, "live_transactions_over_time", ["t"], "t long, count long")
 
 
 def live_flagged_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged rows per 30-second insert bucket, kept up to date."""
     run = _run_folder(spark, "live_flagged_over_time", data_dir)
     stream = live.transactions_over_time(_prediction_stream(spark, data_dir, run), flagged_only=True)
-    result = _changelog_run(spark, stream, run, "live_flagged_over_time")
-    return sinks.read_latest(spark, result, ["t"], "t long, count long")
+    return _latest_rows(stream, run, "live_flagged_over_time", ["t"], "t long, count long")
 
 
 def live_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band counts of all and of flagged rows, kept up to date."""
     run = _run_folder(spark, "live_amount_histogram", data_dir)
-    result = _changelog_run(spark, live.amount_histograms(_prediction_stream(spark, data_dir, run)),
-                            run, "live_amount_histogram")
-    return sinks.read_latest(spark, result, ["band_set", "log_range"],
-                             "band_set string, log_range string, transactions long")
+    stream = live.amount_histograms(_prediction_stream(spark, data_dir, run))
+    return _latest_rows(stream, run, "live_amount_histogram", ["band_set", "log_range"],
+                        "band_set string, log_range string, transactions long")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

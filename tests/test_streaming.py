@@ -18,7 +18,7 @@ from tests.conftest import data_dir, normalise
 
 
 def _run(spark, stream, tmp, keys, schema, mode="update"):
-    query = (stream.writeStream.outputMode(mode).foreachBatch(sinks.changelog_writer(f"{tmp}/out"))
+    query = (stream.writeStream.outputMode(mode).foreachBatch(sinks.changelog_writer(f"{tmp}/out", keys))
              .option("checkpointLocation", f"{tmp}/cp").trigger(availableNow=True).start())
     query.awaitTermination()
     return sinks.read_latest(spark, f"{tmp}/out", keys, schema)
@@ -33,7 +33,7 @@ def _topic(spark, scale, tmp, rows_per_file):
 def _card_history(spark, stream, tmp):
     with card_state.keyed_state(spark):
         query = (card_state.continuous_card_history(stream).writeStream.outputMode("append")
-                 .foreachBatch(sinks.changelog_writer(f"{tmp}/out")).option("checkpointLocation", f"{tmp}/cp")
+                 .foreachBatch(sinks.batch_writer(f"{tmp}/out")).option("checkpointLocation", f"{tmp}/cp")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     return sinks.read_batches(spark, f"{tmp}/out", card_state.OUTPUT_SCHEMA)
@@ -187,3 +187,35 @@ def test_dashboard_refresh_equals_panels(spark):
     listed = sorted(r.label for r in out if r.panel == "flagged_details")
     assert listed == sorted(r.trans_num for r in
                             dashboard.flagged_details(table, start, latest).collect())
+
+
+def test_changelog_folds_old_batches(spark, tmp_path, monkeypatch):
+    path, schema = f"{tmp_path}/log", "k long, v long"
+
+    def latest():
+        return {r.k: r.v for r in sinks.read_latest(spark, path, ["k"], schema).collect()}
+
+    def batch(i):
+        return spark.createDataFrame([(i % 4, i), (100 + i, i)], schema)
+
+    assert latest() == {}
+    write = sinks.changelog_writer(path, ["k"], part_batches=3)
+    want = {}
+    for i in range(14):
+        if i == 6:
+            # Made up: the run ends after a new part has been begun only halfway.
+            with monkeypatch.context() as broken:
+                broken.setattr(sinks, "write_batch", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    write(batch(i), i)
+            batch(0).write.parquet(f"{path}/2/batch=-1")
+            (tmp_path / "log/2/batch=-1/_SUCCESS").unlink()
+            assert latest() == want
+        write(batch(i), i)
+        want |= {i % 4: i, 100 + i: i}
+        assert latest() == want
+        write(batch(i), i)  # a batch may be run again
+    assert latest() == want
+    # Only the last part is read: the fold of what came before, and the batches since.
+    files = sinks.read_latest(spark, path, ["k"], schema).inputFiles()
+    assert {f.split("/log/")[1].rpartition("/")[0] for f in files} == {"4/batch=-1", "4/batch=12", "4/batch=13"}
