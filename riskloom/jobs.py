@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.folds import stratified_folds as _folds
-from riskloom.plans import dashboard, features, investigation, metrics, training
+from riskloom.plans import dashboard, features, investigation, metrics, model_review, training
 from riskloom.schema import LABEL
 from riskloom.session import exists, output_path, table, work_path
-from riskloom.sources import history, messages, predictions
+from riskloom.sources import history, messages, predictions, repair
 from riskloom.streaming import card_state, live, refresh, scoring, sinks
 from riskloom.streaming import sources as stream_sources
 
@@ -239,6 +239,16 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.common_purchase_points(_history(spark, data_dir))
 
 
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's alerts grouped into cases of one day, with what went unflagged meanwhile."""
+    return investigation.alert_cases(predictions.first_inserts(_predictions(spark, data_dir)))
+
+
+def prior_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud record of each transaction's merchant and card before its day."""
+    return features.prior_fraud_features(history.load_labelled_history(_raw_history(spark, data_dir)))
+
+
 def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds and non-frauds per split."""
     return features.class_balance_by_split(_history(spark, data_dir))
@@ -266,6 +276,14 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages with one sure correction, mended and moved out of the quarantine table."""
+    quarantine_bad_messages(spark, data_dir)
+    repaired = output_path(spark, "tables", "message_repaired", data_dir)
+    repair.repair_quarantine(spark, output_path(spark, "tables", "message_quarantine", data_dir), repaired)
+    return spark.read.parquet(repaired)
+
+
 def late_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good messages per band of lateness behind their event time."""
     return messages.late_message_counts(messages.good_messages(_messages(spark, data_dir)))
@@ -433,6 +451,28 @@ def score_history_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         "idx", "split", LABEL, "fraud_probability", "fraud_prediction")
 
 
+def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model input raised the score of every flagged test row."""
+    inputs = _inputs(spark, data_dir)
+    usual = model_review.usual_values(inputs.where("split = 'train'"))
+    return model_review.explain_flags(inputs.where("split = 'test'"), usual, _saved_model(spark, data_dir))
+
+
+def rescore_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions with the scores of the newly trained model; the stored table stays as it is.
+
+    How many flags the new model adds and removes is logged and stored beside the result.
+    """
+    path = output_path(spark, "tables", "predictions_rescored", data_dir)
+    stored = predictions.first_inserts(_predictions(spark, data_dir))
+    model_review.rescore(stored, _saved_model(spark, data_dir)).write.mode("overwrite").parquet(f"{path}/scores")
+    scores = spark.read.parquet(f"{path}/scores")
+    changes = model_review.flag_changes(scores)
+    changes.write.mode("overwrite").parquet(f"{path}/changes")
+    LOG.info("the new model changes flags: %s", changes.first().asDict())
+    return scores
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, load it back, and score the test split with both."""
     fitted = training.fit_model(_train_inputs(spark, data_dir))

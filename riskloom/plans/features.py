@@ -8,7 +8,7 @@ per-card history needs one window pass (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import (
@@ -166,3 +166,33 @@ def fraud_bursts(df: DataFrame, min_frauds: int = 2) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.count_if(F.col(LABEL) == 1).alias("frauds"))
             .where(F.col("frauds") >= F.lit(min_frauds)))
+
+
+def _record_before(rows: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` and day: rows and frauds of all earlier days.
+
+    Rows are summed per day first, so a value that holds much of the table is a few
+    thousand rows to the window.
+    """
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.where(F.col(key).isNotNull()).groupBy(key, "day")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("frauds")))
+    return days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{key}_{c}")
+                                     for c in ("rows", "frauds")])
+
+
+def prior_fraud_features(history: DataFrame) -> DataFrame:
+    """What was known of a transaction's merchant and card before the day it happened.
+
+    Labels arrive the day after the event, so rows of the same day or later never count.
+    Rows equal in ``idx`` are copies and count once.  Without a merchant its three columns
+    are null; ``merchant_fraud_share`` is null for a merchant's first day.
+    """
+    rows = (history.select("idx", "merchant", "cc_num", LABEL, F.to_date(TS).alias("day"))
+            .dropDuplicates(["idx"]))
+    share = F.when(F.col("merchant_rows") > 0, F.col("merchant_frauds") / F.col("merchant_rows"))
+    # Joined on the day as well, so the rows of one large merchant spread over many tasks.
+    return (rows.join(_record_before(rows, "merchant"), ["merchant", "day"], "left")
+            .join(_record_before(rows, "cc_num"), ["cc_num", "day"], "left")
+            .select("idx", "merchant_rows", "merchant_frauds", share.alias("merchant_fraud_share"),
+                    F.coalesce("cc_num_frauds", F.lit(0)).alias("card_frauds")))

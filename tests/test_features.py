@@ -18,7 +18,8 @@ from tests.conftest import assert_same_rows, data_dir, normalise
 NAMES = ["load_labelled_history", "history_quarantine", "calendar_features",
          "distance_log_features", "card_history_features", "batch_card_history_features",
          "build_model_inputs", "training_serving_skew", "numeric_input_drift",
-         "unseen_category_values", "class_balance_by_split", "fraud_bursts", "common_purchase_points"]
+         "unseen_category_values", "class_balance_by_split", "fraud_bursts", "common_purchase_points",
+         "prior_fraud_features", "alert_cases"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
