@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import riskloom.llm.exact as exact
 from riskloom.expected_sql import sql_for
+from riskloom.llm import lines
 from riskloom.llm.lines import LEAST_CHARS, drop_repeated_lines, repeated_lines
 from tests.conftest import data_dir
 from tests.llm.conftest import WORD
@@ -60,7 +61,9 @@ def expected_lines(rows):
     return out
 
 
-def test_repeated_lines_match_brute_force(docs_of, odd_documents):
+@pytest.mark.parametrize("stretch", [lines.STRETCH, 2])
+def test_repeated_lines_match_brute_force(docs_of, odd_documents, monkeypatch, stretch):
+    monkeypatch.setattr(lines, "STRETCH", stretch)  # short ones cut these lines in several steps
     # Made up: random lines with up to two changed characters.
     choose = random.Random(3)
     bases = ["".join(choose.choices("abé ", k=choose.randint(17, 26))) for _ in range(12)]
@@ -77,6 +80,20 @@ def test_repeated_lines_match_brute_force(docs_of, odd_documents):
         assert {r.doc_id: (r.n_lines, sorted(r.removed)) for r in repeated_lines(docs).collect()} == want
 
 
+def test_very_long_lines(docs_of):
+    # Made up: one line of 200,000 characters, then copies with edits.
+    line = "".join(random.Random(5).choices("abcdé ", k=200_000))
+    edited = [line[:7] + line[8:], line[:150_000] + "X" + line[150_001:], line + "b", "XX" + line[2:], "Y" + line[:-1]]
+    removed = {r.doc_id: r.removed for r in repeated_lines(docs_of([line, *edited])).collect()}
+    assert removed == {0: [], 1: [0], 2: [0], 3: [0], 4: [], 5: []}
+
+
+def test_least_length_is_a_parameter(docs_of):
+    docs = docs_of(["Step 1", "Step 2", "a", "b"])
+    assert [r.removed for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], [], [], []]
+    assert [r.removed for r in repeated_lines(docs, 4).orderBy("doc_id").collect()] == [[], [0], [], []]
+
+
 def test_lines_leave_the_text(docs_of):
     docs = docs_of(["x\n\ny", "y\nz\n\nx", None])
     left = drop_repeated_lines(docs)
