@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
@@ -241,9 +242,13 @@ class Pieces:
             (score - lost, [(begins[i], len(parts[i]) // 4, new) for i, new in changes])
             for lost, changes in ways[1:]]
 
+    def decoded(self, ids: np.ndarray) -> bytes:
+        """The text that was cut into these ids, in UTF-8."""
+        return b"".join(map(self.text.__getitem__, ids.tolist()))
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that was cut into these ids."""
-        return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
+        return self.decoded(ids).decode("utf-8", "surrogatepass")
 
 
 _loaded: dict[str, Pieces] = {}
@@ -256,14 +261,15 @@ def pieces(path: str) -> Pieces:
     return _loaded[path]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, n: int = N_BEST) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, n: int = N_BEST, read_back: bool = False) -> DataFrame:
     """Piece ids of every document, with the next best segmentations.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``ids``, ``score`` (log-probability) and ``alternatives``: up to
     ``n - 1`` further segmentations, best first, each as its score and the stretches
     of ``ids`` that it replaces.  Equal scores come in a fixed order.  A null or
-    empty text has no ids, score 0 and no alternative.
+    empty text has no ids, score 0 and no alternative.  With ``read_back`` the ids are
+    decoded again, and ``decoded_sha256`` is the digest of the text they give.
     """
     kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
         [("first", pa.int32()), ("removed", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
@@ -278,11 +284,14 @@ def encode_pieces(docs: DataFrame, model_path: str, n: int = N_BEST) -> DataFram
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([f[0] for f in found])))
                 others = [[{"score": score, "changes": [dict(zip(("first", "removed", "ids"), c)) for c in changes]}
                            for score, changes in f[2]] for f in found]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], ids, pa.array([f[1] for f in found], pa.float64()), pa.array(others, kind)],
-                    ["doc_id", "ids", "score", "alternatives"])
+                columns = {"doc_id": part["doc_id"], "ids": ids, "score": pa.array([f[1] for f in found], pa.float64()),
+                           "alternatives": pa.array(others, kind)}
+                if read_back:
+                    columns["decoded_sha256"] = pa.array([sha256(own.decoded(f[0])).hexdigest() for f in found])
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, SCHEMA)
+    schema = f"{SCHEMA}, decoded_sha256 string" if read_back else SCHEMA
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -303,5 +312,9 @@ def model_file(tokenizer_dir: str | None = None) -> str:
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document as piece ids, with its next best segmentations."""
-    return encode_pieces(table(spark, data_dir, "documents"), model_file(tokenizer_dir))
+    """Every document as piece ids, with its next best segmentations and a digest of the text read back from the ids.
+
+    The vocabulary file ranks its pieces but has no probabilities, so these follow from
+    the ranks, and the ids are not always those of the model's own encoder.
+    """
+    return encode_pieces(table(spark, data_dir, "documents"), model_file(tokenizer_dir), read_back=True)

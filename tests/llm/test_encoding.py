@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -95,6 +96,8 @@ def test_pieces_give_every_text_back(docs_of, odd_documents, tokenizer_dir):
     for docs in (docs_of(ODD), odd_documents, docs_of(["a"]).limit(0)):
         back = {r.doc_id: r.text for r in decode_pieces(encode_pieces(docs, path), path).collect()}
         assert back == {r.doc_id: r.text or "" for r in docs.collect()}
+        digests = {r.doc_id: r.decoded_sha256 for r in encode_pieces(docs, path, read_back=True).collect()}
+        assert digests == {i: sha256(text.encode()).hexdigest() for i, text in back.items()}
 
 
 def test_conversations_come_back(spark, byte_file):
