@@ -64,8 +64,9 @@ def with_repairs(quarantined: DataFrame) -> DataFrame:
 def repair_quarantine(spark: SparkSession, quarantine: str, repaired: str) -> None:
     """Move the messages that can be mended from one table folder to the other, which is replaced.
 
-    The repaired messages are stored before any leaves the quarantine.  If the run ends
-    between the two steps, running it again gives the same result.
+    The repaired messages are stored before any leaves the quarantine, so a run that ends
+    between the two steps can be repeated.  If it ends while the quarantine is written
+    again, fill that table from the topic first.
     """
     work_path(spark)  # the checkpoint folder
     table = spark.read.parquet(quarantine)
