@@ -194,3 +194,19 @@ def test_backtest_learns_only_from_earlier_months(spark):
         assert (r.rows, r.frauds) == months[str(r.test_month)]
         assert r.precision == (r.true_positives / r.flagged if r.flagged else 0)
         assert r.recall == (r.true_positives / r.frauds if r.frauds else 0)
+
+
+def test_rows_keep_their_score_between_rounds(spark, monkeypatch):
+    seen, grow = [], training.TreeBooster._grow
+
+    def noted(self, rows, *others):
+        seen.append((rows.agg(F.countDistinct("score")).first()[0], len(rows._jdf.queryExecution().toString())))
+        return grow(self, rows, *others)
+
+    monkeypatch.setattr(training.TreeBooster, "_grow", noted)
+    train = jobs._train_inputs(spark, data_dir("sf0.001"))
+    training.fit_model(train, training.BoostingParams(trees=12, depth=2, together=1))
+    scores, lengths = zip(*seen)
+    assert scores[0] == 1 and min(scores[1:]) > 1
+    # What a round has to plan grows by the same little with each round.
+    assert lengths[-1] - lengths[-2] <= 2 * (lengths[3] - lengths[2]) + 100
