@@ -219,3 +219,20 @@ def test_changelog_folds_old_batches(spark, tmp_path, monkeypatch):
     # Only the last part is read: the fold of what came before, and the batches since.
     files = sinks.read_latest(spark, path, ["k"], schema).inputFiles()
     assert {f.split("/log/")[1].rpartition("/")[0] for f in files} == {"4/batch=-1", "4/batch=12", "4/batch=13"}
+
+
+def test_topic_files_are_full_and_in_order(spark, tmp_path):
+    # Made up: 10,000 messages, delivered in the order of their offsets and stored in another.
+    rows = (spark.range(10_000).select(
+        F.lit(b"k").alias("key"), F.lit(b"v").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("timestamp"),
+        F.lit(0).alias("timestampType")).orderBy(F.hash("offset")))
+    group = f"topic-{tmp_path.name}"
+    spark.sparkContext.setJobGroup(group, "writing a topic")
+    written = stream_sources.stage_file_topic(rows, f"{tmp_path}/topic", 100)
+    # However many files there are, they take the same few jobs.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 10
+    files = sorted((tmp_path / "topic").glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    assert written == len(files) <= 100 + 100 // stream_sources.FILES_PER_TASK + 1
+    offsets = [[r.offset for r in spark.read.parquet(str(f)).select("offset").collect()] for f in files[:30]]
+    assert sum(offsets, []) == list(range(sum(map(len, offsets)))) and max(map(len, offsets)) == 100
