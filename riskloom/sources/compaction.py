@@ -76,7 +76,7 @@ def compact_by_month(spark: SparkSession, path: str, copy: str, file_bytes: int
     """
     finish_compaction(spark, path, copy)
     months = month_files(spark, path).collect()
-    wanted = {r[PARTITION]: max(1, r["bytes"] // file_bytes) for r in months}
+    wanted = {r[PARTITION]: max(1, -(-r["bytes"] // file_bytes)) for r in months}
     wanted = {r[PARTITION]: wanted[r[PARTITION]] for r in months if r["files"] > wanted[r[PARTITION]]}
     if not wanted:
         return
