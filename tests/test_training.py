@@ -210,3 +210,15 @@ def test_rows_keep_their_score_between_rounds(spark, monkeypatch):
     assert scores[0] == 1 and min(scores[1:]) > 1
     # What a round has to plan grows by the same little with each round.
     assert lengths[-1] - lengths[-2] <= 2 * (lengths[3] - lengths[2]) + 100
+
+
+def test_few_training_rows_still_use_all_cores(spark, monkeypatch):
+    seen, grow = [], training.TreeBooster._grow
+
+    def noted(self, rows, *others):
+        seen.append(rows.rdd.getNumPartitions())
+        return grow(self, rows, *others)
+
+    monkeypatch.setattr(training.TreeBooster, "_grow", noted)
+    training.fit_model(jobs._train_inputs(spark, data_dir("sf0.01")), training.BoostingParams(trees=4, depth=2, together=2))
+    assert min(seen) > spark.sparkContext.defaultParallelism
