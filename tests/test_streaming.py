@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom import jobs
 from riskloom.plans import dashboard
+from riskloom.session import settings
 from riskloom.sources import messages
 from riskloom.streaming import card_state, live, sinks
 from riskloom.streaming import sources as stream_sources
@@ -111,6 +112,17 @@ def test_an_idle_card_keeps_its_total():
     assert send([0], card_state.IDLE_MS + 2) == [(0, 0.0)]
 
 
+def test_small_streams_keep_few_state_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_run_folder", lambda *_: str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        got = jobs.dedupe_redelivered_messages(spark, data_dir("sf0.001"))
+        want = messages.first_deliveries(jobs.parse_transaction_messages(spark, data_dir("sf0.001")))
+        assert Counter(normalise(got.collect())) == Counter(normalise(want.collect()))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    parts = [f for f in (tmp_path / "checkpoint/state/0").iterdir() if f.name.isdigit()]
+    assert len(parts) == min(40, spark.sparkContext.defaultParallelism)
+
+
 def test_dedupe_redelivered_equals_batch(spark, tmp_path):
     good = _topic(spark, "odd", tmp_path, 500)
     got = _run(spark, live.first_deliveries(good), tmp_path, ["trans_num"],
