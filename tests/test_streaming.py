@@ -112,6 +112,29 @@ def test_an_idle_card_keeps_its_total():
     assert send([0], card_state.IDLE_MS + 2) == [(0, 0.0)]
 
 
+def test_only_busy_cards_need_counters():
+    # Made up: one message a minute, the last but one 990 minutes late.
+    states = {}
+    handle = SimpleNamespace(getValueState=lambda name, *_: states.setdefault(name, _Entries()),
+                             getMapState=lambda name, *_: states.setdefault(name, _Entries()),
+                             registerTimer=lambda _: None, deleteTimer=lambda _: None)
+    card = card_state.CardState()
+    card.init(handle)
+
+    def send(minutes):
+        rows = [Row(topic="t", partition=0, offset=m, idx=m, event_micros=m * card_state.MINUTE, amt=1.0) for m in minutes]
+        return [r.known_count for r in card.handleInputRows(
+            ("c",), iter(rows), SimpleNamespace(getCurrentProcessingTimeInMs=lambda: 0))]
+
+    assert send(range(0, 100, 2)) == list(range(50))
+    assert send([41]) == [21]
+    assert not states["minutes"] and not states["days"]
+    assert send(range(1000, 2000)) == list(range(51, 1051))
+    assert states["minutes"] and states["days"]
+    # What counters hold of the same minute counts as earlier.
+    assert send([1009]) == [61] and send([2000]) == [1052]
+
+
 def test_small_streams_keep_few_state_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "_run_folder", lambda *_: str(tmp_path))
     with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
