@@ -6,7 +6,8 @@ from its end that adds them to what it has cut meets whole segmentations in orde
 their score, and never explores more than it must.
 
 Pieces do not cross the beginning of a word, so a text's segmentations are all
-combinations of its words', and each distinct word is searched once per process.
+combinations of its words'.  Many texts are cut into words together, on their bytes, and
+each distinct word is searched once; whatever is needed for every word is an array.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ import heapq
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.words import run_hashes
+from riskloom.llm.words import BASE, Texts, slices
 from riskloom.session import table
 
 SPACE = "▁"
@@ -33,10 +34,9 @@ N_BEST = 4
 MOST_KNOWN = 150_000
 BYTE_COST = 12.0
 LONG_WORD = 24  # characters; longer words are searched one by one
-TOGETHER = 20_000
-
-# A word with the spaces before it.  A line feed or tab, which no piece may hold, is a word too.
-_WORD = re.compile(r"[\t\n]| *[^ \t\n]+| +")
+TOGETHER = 8192
+TEXT_BYTES = 16 << 20  # of texts whose words are searched together
+NEAR_BITS = 20
 
 SCHEMA = ("doc_id long, ids array<int>, score double, "
           "alternatives array<struct<score: double, changes: array<struct<first: int, removed: int, ids: array<int>>>>>")
@@ -47,10 +47,21 @@ SCHEMA = ("doc_id long, ids array<int>, score double, "
 Encoded = tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]
 
 
-def _code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all words in a row, and where each word begins (plus the total)."""
-    data = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    return data, np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
+def _word_starts(texts: Texts) -> np.ndarray:
+    """Where words begin: a word has the spaces before it, and every byte is in one.
+
+    A line feed or tab, which no piece may hold, is a word too.
+    """
+    space, alone = texts.data == 32, (texts.data == 9) | (texts.data == 10)
+    begins = alone.copy()
+    begins[1:] |= alone[:-1] | (space[1:] & ~space[:-1])
+    begins[texts.bounds[texts.bounds < len(begins)]] = True
+    return np.flatnonzero(begins)
+
+
+def _key(piece: str) -> int:
+    """Hash of a piece, as ``Pieces._segment_together`` finds it letter by letter."""
+    return reduce(lambda key, letter: (key + ord(letter) + 1) * BASE % (1 << 64), piece, 0)
 
 
 class Pieces:
@@ -83,13 +94,15 @@ class Pieces:
                 self.text[i] = plain.encode()
                 self.known[plain] = i, -math.log(1 - score) - total if ranked else score
         self.longest = max(map(len, self.known), default=1)
-        self.words: dict[str, tuple[bytes, float, float]] = {}
         self.ways: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
-        symbols, ends = _code_points(list(self.known))
-        keys = run_hashes(symbols, ends[:-1], ends[1:])
+        self.texts = pa.array(self.text, pa.large_binary())
+        keys = np.array([_key(piece) for piece in self.known], np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
         self.key_ids, self.key_scores = (np.array(column)[order] for column in zip(*self.known.values()))
+        # Most runs of letters are no piece; the first bits of their hash tell that for nearly all.
+        self.near = np.zeros(1 << NEAR_BITS, bool)
+        self.near[keys >> np.uint64(64 - NEAR_BITS)] = True
 
     def _edges(self, word: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """Pieces of ``word`` that end at ``end``: their beginning, score and ids."""
@@ -123,8 +136,8 @@ class Pieces:
             best.append(top), second.append(next_top), back.append(source)
         return best, second, back
 
-    def _segment(self, word: str) -> tuple[bytes, float, float]:
-        """Ids of the best segmentation (32 bits each), its score, and how far the second is below."""
+    def _segment(self, word: str) -> tuple[list[int], float, float]:
+        """Ids of the best segmentation, its score, and how far the second is below."""
         best, second, back = self._forward(word)
         ids: list[tuple[int, ...]] = []
         end = len(word)
@@ -134,67 +147,70 @@ class Pieces:
             ids.append(found[:1] if found else tuple(
                 self.byte_ids[b] for b in word[begin:end].encode("utf-8", "surrogatepass")))
             end = begin
-        return (array("i", [i for part in reversed(ids) for i in part]).tobytes(), best[-1], best[-1] - second[-1])
-
-    def _segment_together(self, words: list[str]) -> None:
-        """Do the work of ``_segment`` for many short words at once, and remember it."""
-        symbols, firsts = _code_points(words)
-        sizes = np.diff(firsts)
-        place = np.arange(len(symbols)) - np.repeat(firsts[:-1], sizes)
-        widest = min(self.longest, int(sizes.max()))
-        ids = np.full((widest + 1, len(symbols)), -1, np.int32)
-        scores = np.full((widest + 1, len(symbols)), -np.inf)
-        for width in range(1, widest + 1):
-            ends = np.flatnonzero(place >= width - 1)
-            wanted = run_hashes(symbols, ends + 1 - width, ends + 1)
-            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            hit = self.keys[at] == wanted
-            ids[width, ends[hit]] = self.key_ids[at[hit]]
-            scores[width, ends[hit]] = self.key_scores[at[hit]]
-        best = np.full((int(sizes.max()) + 1, len(words)), -np.inf)
-        second, taken = best.copy(), np.zeros(best.shape, np.int8)
+        return [i for part in reversed(ids) for i in part], best[-1], best[-1] - second[-1]
+
+    def _segment_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Do the work of ``_segment`` for many short words at once, the longest first.
+
+        Returns whether each word could be done, which it can't with a character that has no
+        piece; scores; gaps; and for all ids in order the number of their word, and the id.
+        """
+        symbols = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + 1
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        firsts = np.cumsum(sizes) - sizes
+        best = np.full((int(sizes[0]) + 1, len(words)), -np.inf)
+        second, fits = best.copy(), np.ones(len(words), bool)
+        # The last piece of each prefix's best segmentation, and where it begins.
+        piece, begin = np.zeros(best.shape, np.int32), np.zeros(best.shape, np.int8)
         best[0] = 0
+        keys = np.zeros((0, len(words)), np.uint64)
         for end in range(1, len(best)):
-            rows = np.flatnonzero(sizes >= end)
-            last = firsts[rows] + end - 1
-            for width in range(min(end, widest), 0, -1):
-                score = best[end - width, rows] + scores[width, last]
-                better = score > best[end, rows]
-                second[end, rows] = np.where(
-                    better, np.maximum(best[end, rows], second[end - width, rows] + scores[width, last]),
-                    np.maximum(second[end, rows], score))
-                best[end, rows] = np.maximum(best[end, rows], score)
-                taken[end, rows[better]] = width
-        found, left, rows = [], sizes.copy(), np.arange(len(words))
-        whole = np.add.reduceat(ids[1] < 0, firsts[:-1]) == 0  # others hold a character without a piece
-        rows = rows[whole]
+            many = np.count_nonzero(sizes >= end)
+            # One row for each width, the widest first.
+            keys = np.concatenate((keys[:, :many], np.zeros((1, many), np.uint64)))[-self.longest:]
+            keys = (keys + symbols[firsts[:many] + end - 1]) * np.uint64(BASE)
+            from_ = end - len(keys)
+            maybe = np.flatnonzero(self.near[keys >> np.uint64(64 - NEAR_BITS)])
+            wanted = keys.ravel()[maybe]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            hit = self.keys[at] == wanted
+            ids, scores = np.full(keys.shape, -1, np.int32), np.full(keys.shape, -np.inf)
+            ids.ravel()[maybe[hit]], scores.ravel()[maybe[hit]] = self.key_ids[at[hit]], self.key_scores[at[hit]]
+            fits[:many] &= ids[-1] >= 0
+            total, every = best[from_:end, :many] + scores, np.arange(many)
+            top = total.argmax(axis=0)
+            best[end, :many], piece[end, :many], begin[end, :many] = total[top, every], ids[top, every], from_ + top
+            total[top, every] = second[from_ + top, every] + scores[top, every]
+            second[end, :many] = total.max(axis=0)
+        found, rows = [], np.flatnonzero(fits)
+        left = sizes[rows]
         while len(rows):
-            width = taken[left[rows], rows]
-            found.append((rows, ids[width, firsts[rows] + left[rows] - 1]))
-            left[rows] -= width
-            rows = rows[left[rows] > 0]
-        owner, values = (np.concatenate([f[i] for f in reversed(found)] or [np.zeros(0, np.int32)]) for i in (0, 1))
-        order = np.argsort(owner, kind="stable")
-        data = values[order].astype(np.int32).tobytes()
-        ends = np.cumsum(4 * np.bincount(owner.astype(np.int64), minlength=len(words))).tolist()
-        top, gap = best[sizes, np.arange(len(words))], np.zeros(len(words))
-        gap[whole] = top[whole] - second[sizes, np.arange(len(words))][whole]
-        begin = 0
-        for word, end, fits, score, lost in zip(words, ends, whole.tolist(), top.tolist(), gap.tolist()):
-            self.words[word] = (data[begin:end], score, lost) if fits else self._segment(word)
-            begin = end
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Segment the words of some texts that were not met before."""
-        if len(self.words) > MOST_KNOWN:
-            # What came first is what is common.
-            self.words = dict(islice(self.words.items(), MOST_KNOWN // 2))
-            self.ways.clear()
-        new = set().union(*texts).difference(self.words)
-        short = [word for word in new if len(word) <= LONG_WORD]
-        for first in range(0, len(short), TOGETHER):
-            self._segment_together(short[first: first + TOGETHER])
-        self.words.update((word, self._segment(word)) for word in new if len(word) > LONG_WORD)
+            found.append((rows, piece[left, rows]))
+            left = begin[left, rows].astype(np.int64)
+            rows, left = rows[left > 0], left[left > 0]
+        owners, ids = (np.concatenate([f[i] for f in reversed(found)] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        score, gaps = best[sizes, np.arange(len(words))], np.zeros(len(words))
+        gaps[fits] = score[fits] - second[sizes, np.arange(len(words))][fits]
+        return fits, score, gaps, owners, ids
+
+    def segment(self, words: list[str]) -> tuple[pa.LargeListArray, np.ndarray, np.ndarray]:
+        """For each word the ids of its best segmentation, the score, and how far the second is below."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        long = int(np.count_nonzero(sizes > LONG_WORD))
+        score, gaps = np.zeros(len(words)), np.zeros(len(words))
+        owners, ids, single = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [order[:long]]
+        for first in range(long, len(words), TOGETHER):
+            rows = order[first: first + TOGETHER]
+            fits, score[rows], gaps[rows], owner, own = self._segment_together([words[i] for i in rows.tolist()])
+            owners.append(rows[owner]), ids.append(own), single.append(rows[~fits])
+        for i in np.concatenate(single).tolist():
+            own, score[i], gaps[i] = self._segment(words[i])
+            owners.append(np.full(len(own), i)), ids.append(np.array(own, np.int32))
+        owner = np.concatenate(owners)
+        values = np.concatenate(ids)[np.argsort(owner, kind="stable")].astype(np.int32)
+        ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(words)))))
+        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(values)), score, gaps
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, best first: score and ids.
@@ -204,6 +220,8 @@ class Pieces:
         """
         if (word, n) in self.ways:
             return self.ways[word, n]
+        if len(self.ways) >= MOST_KNOWN:
+            self.ways.clear()
         best = self._forward(word)[0]
         queue, found = [(-best[-1], len(word), (), 0.0)], []
         while queue and len(found) < n:
@@ -218,15 +236,33 @@ class Pieces:
 
     def encode(self, texts: list[str], n: int = N_BEST) -> list[Encoded]:
         """The best segmentation of each whole text, and the ``n - 1`` next best."""
-        split = [_WORD.findall(text) for text in texts]
-        self.learn(split)
-        return [self._combine(words, n) for words in split]
-
-    def _combine(self, words: list[str], n: int) -> Encoded:
-        if not words:
-            return np.zeros(0, np.int32), 0.0, []
-        parts, scores, lost = zip(*map(self.words.__getitem__, words))
-        ids, score, gaps = np.frombuffer(b"".join(parts), np.int32), math.fsum(scores), np.array(lost)
+        raw = [text.encode("utf-8", "surrogatepass") for text in texts]
+        bounds = np.concatenate(([0], np.cumsum([len(r) for r in raw]))).astype(np.int64)
+        ids, ends, others = self.encode_together(Texts(slice(0, len(raw)), np.frombuffer(b"".join(raw), np.uint8), bounds), n)
+        return [(ids[a:b], *other) for (a, b), other in zip(pairwise(ends.tolist()), others)]
+
+    def encode_together(self, texts: Texts, n: int = N_BEST) -> tuple[np.ndarray, np.ndarray, list[tuple[float, list]]]:
+        """As ``encode``, with the ids of all texts in a row, and where each text's begin (plus the total)."""
+        starts = _word_starts(texts)
+        firsts = np.searchsorted(starts, texts.bounds)
+        spans = pa.py_buffer(np.append(starts, len(texts.data)))
+        coded = pa.Array.from_buffers(
+            pa.large_binary(), len(starts), [None, spans, pa.py_buffer(texts.data)]).dictionary_encode()
+        words = [word.decode("utf-8", "surrogatepass") for word in coded.dictionary.to_pylist()]
+        known, scores, gaps = self.segment(words)
+        numbers = coded.indices.to_numpy()
+        cut = known.take(coded.indices)
+        ends = cut.offsets.to_numpy()
+        scores, gaps = scores[numbers], gaps[numbers]
+        others = []
+        for first, last in pairwise(firsts.tolist()):
+            score = math.fsum(scores[first:last].tolist())
+            others.append((score, self._next_best(words, numbers[first:last], gaps[first:last], ends[first:last + 1], score, n)))
+        return cut.values.to_numpy(), ends[firsts], others
+
+    def _next_best(self, words: list[str], numbers: np.ndarray, gaps: np.ndarray, ends: np.ndarray,
+                   score: float, n: int) -> list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]:
+        """The ``n - 1`` next best segmentations of a text, given the numbers of its words and where their ids end."""
         # Any of the n best changes only words whose own gap is among the n - 1 smallest.
         near = np.arange(len(gaps))
         if n <= len(gaps):
@@ -234,28 +270,29 @@ class Pieces:
             near = near[np.argsort(gaps[near], kind="stable")][: n - 1]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for i in sorted(near[np.isfinite(gaps[near])].tolist()):
-            first, *others = self.n_best(words[i], n)
+            first, *others = self.n_best(words[numbers[i]], n)
             ways = heapq.nsmallest(n, [*ways, *[(lost + first[0] - other[0], (*changes, (i, other[1])))
                                                 for lost, changes in ways for other in others]])
-        begins = {i: sum(map(len, parts[:i])) // 4 for _, changes in ways for i, _ in changes}
-        return ids, score, [
-            (score - lost, [(begins[i], len(parts[i]) // 4, new) for i, new in changes])
-            for lost, changes in ways[1:]]
+        return [(score - lost, [(int(ends[i] - ends[0]), int(ends[i + 1] - ends[i]), new) for i, new in changes])
+                for lost, changes in ways[1:]]
 
-    def decoded(self, ids: np.ndarray) -> bytes:
-        """The text that was cut into these ids, in UTF-8."""
-        return b"".join(map(self.text.__getitem__, ids.tolist()))
+    def decoded(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
+        """The texts that were cut into these ids, in UTF-8; ``ends`` tells where each one's begin (plus the total)."""
+        found = self.texts.take(pa.array(ids))
+        places = np.frombuffer(found.buffers()[1], np.int64)[found.offset:][ends].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return (data[first:last] for first, last in pairwise(places))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was cut into these ids."""
-        return self.decoded(ids).decode("utf-8", "surrogatepass")
+        return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
 
 
 _loaded: dict[str, Pieces] = {}
 
 
 def pieces(path: str) -> Pieces:
-    """One vocabulary per Python process, so that tasks share the words it has searched."""
+    """One vocabulary per Python process, so that tasks share it and the next best ways it has found."""
     if path not in _loaded:
         _loaded[path] = Pieces(path)
     return _loaded[path]
@@ -277,17 +314,16 @@ def encode_pieces(docs: DataFrame, model_path: str, n: int = N_BEST, read_back:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pieces(model_path)
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                found = own.encode([text or "" for text in part["text"].to_pylist()], n)
-                ends = np.concatenate(([0], np.cumsum([len(f[0]) for f in found]))).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([f[0] for f in found])))
+            for texts in slices(batch["text"], TEXT_BYTES):
+                ids, ends, found = own.encode_together(texts, n)
                 others = [[{"score": score, "changes": [dict(zip(("first", "removed", "ids"), c)) for c in changes]}
-                           for score, changes in f[2]] for f in found]
-                columns = {"doc_id": part["doc_id"], "ids": ids, "score": pa.array([f[1] for f in found], pa.float64()),
-                           "alternatives": pa.array(others, kind)}
+                           for score, changes in f[1]] for f in found]
+                columns = {"doc_id": batch["doc_id"][texts.rows],
+                           "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                           "score": pa.array([f[0] for f in found], pa.float64()), "alternatives": pa.array(others, kind)}
                 if read_back:
-                    columns["decoded_sha256"] = pa.array([sha256(own.decoded(f[0])).hexdigest() for f in found])
+                    columns["decoded_sha256"] = pa.array(
+                        [sha256(text).hexdigest() for text in own.decoded(ids, ends)], pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"{SCHEMA}, decoded_sha256 string" if read_back else SCHEMA

@@ -91,6 +91,20 @@ def test_next_best_segmentations_are_exact(vocabulary, text):
     assert len(cuts) == min(5, len(want)) and cuts <= {w[1] for w in want}
 
 
+def test_each_distinct_word_of_many_texts_is_searched_once(vocabulary, monkeypatch):
+    random = np.random.default_rng(4)
+    letters = np.array(list("aehinorst é①x"))
+    texts = ["".join(random.choice(letters, 400)) for _ in range(400)] + ["", "\t \n", "x" * 60]
+    alone = [vocabulary.encode([text])[0] for text in texts]
+    seen, segment = [], Pieces.segment
+    monkeypatch.setattr(Pieces, "segment", lambda self, words: seen.extend(words) or segment(self, words))
+    together = vocabulary.encode(texts)
+    assert [(ids.tolist(), *others) for ids, *others in together] == [(ids.tolist(), *others) for ids, *others in alone]
+    assert len(seen) == len(set(seen)) > 8192
+    for word in seen[::97]:
+        assert vocabulary.segment([word])[0].to_pylist() == [vocabulary._segment(word)[0]]
+
+
 def test_pieces_give_every_text_back(docs_of, odd_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     for docs in (docs_of(ODD), odd_documents, docs_of(["a"]).limit(0)):
